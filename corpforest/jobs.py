@@ -11,12 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpforest.operators import analytics as A
+from corpforest.operators import changes as C
+from corpforest.operators import graph as G
 from corpforest.operators import hierarchy as H
 from corpforest.operators import nested as N
 from corpforest.operators import ownership as O
+from corpforest.operators import quality as Q
 from corpforest.operators import reports as R
+from corpforest.plans import enriched as E
+from corpforest.session import work_path
+from corpforest.sources import delivery as D
+from corpforest.sources import store
 from corpforest.sources import tables as S
 
+OUTPUT_CONF = "spark.corpforest.output.dir"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job stores its tables: ``spark.corpforest.output.dir`` if set,
+    else a fresh folder below the shared checkpoint folder."""
+    configured = spark.conf.get(OUTPUT_CONF, None)
+    return f"{configured.rstrip('/')}/{name}" if configured else work_path(spark, name)
+
 
 class Prepared:
     """Shared intermediate results of one job run, built lazily and once."""
@@ -222,3 +239,245 @@ def request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     p = Prepared(spark, input_dir)
     answers = R.report_batch(p.lines, p.requests)
     return R.request_outcomes(p.relations, p.index, answers, p.requests)
+
+
+def rebuild_and_report(spark: SparkSession, input_dir: str,
+                       company_id: str | None = None) -> DataFrame:
+    """Rebuild and store the enriched table, then report one company's group."""
+    p = Prepared(spark, input_dir)
+    out = output_dir(spark, "enriched_store")
+    E.rebuild_enriched(p.relations, p.ownership, out)
+    requested = (R.most_landed_owner(p.ownership) if company_id is None
+                 else spark.createDataFrame([(company_id,)], "requested_id string"))
+    return R.company_tree(p.report, p.index, requested)
+
+
+# --- analytics -----------------------------------------------------------------
+
+def group_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Size, depth, leaves and land of every group."""
+    p = Prepared(spark, input_dir)
+    return A.group_summary(p.index, p.ownership)
+
+
+def group_parcel_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Own and subtree parcel rows of every group position."""
+    p = Prepared(spark, input_dir)
+    return A.group_parcel_totals(p.index, p.ownership)
+
+
+def top_landholding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty groups holding the most distinct parcels."""
+    p = Prepared(spark, input_dir)
+    return A.top_landholding_groups(A.group_summary(p.index, p.ownership))
+
+
+def parcel_controlling_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups controlling each parcel through a member."""
+    p = Prepared(spark, input_dir)
+    return A.parcel_controlling_groups(p.index, p.ownership)
+
+
+def cross_group_shared_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parcels held across groups or independent owners."""
+    p = Prepared(spark, input_dir)
+    return A.cross_group_shared_parcels(p.index, p.ownership)
+
+
+def depth_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group positions and companies per depth."""
+    return A.depth_histogram(Prepared(spark, input_dir).index)
+
+
+def approx_distinct_parcels_per_group(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Sketch estimate of distinct parcels per group."""
+    p = Prepared(spark, input_dir)
+    return A.approx_distinct_parcels_per_group(p.index, p.ownership)
+
+
+def approx_group_size_percentiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate percentiles of group sizes."""
+    return A.approx_group_size_percentiles(Prepared(spark, input_dir).index)
+
+
+# --- graph and data quality ------------------------------------------------------
+
+def weak_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Connected clusters of companies over parent links in either direction."""
+    return G.weak_components(S.read_relations(spark, input_dir))
+
+
+def cycle_members(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Companies caught in ownership loops."""
+    return G.cycle_members(S.read_relations(spark, input_dir))
+
+
+def unreachable_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Companies in no group, with the reason."""
+    p = Prepared(spark, input_dir)
+    return G.unreachable_companies(p.relations, p.index)
+
+
+def orphan_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Company rows whose parent names no company."""
+    return Q.orphan_companies(S.read_relations(spark, input_dir))
+
+
+def conflicting_company_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Company ids delivered with disagreeing records."""
+    return Q.conflicting_company_rows(S.read_relations(spark, input_dir))
+
+
+def duplicate_ownership_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ownership records delivered more than once."""
+    return Q.duplicate_ownership_rows(S.read_ownership(spark, input_dir))
+
+
+def unknown_owner_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ownership rows whose owner is NULL or names no company."""
+    p = Prepared(spark, input_dir)
+    return Q.unknown_owner_rows(p.relations, p.ownership)
+
+
+def shared_parcels(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parcels recorded under several owners."""
+    return Q.shared_parcels(S.read_ownership(spark, input_dir))
+
+
+def id_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Ids matching a company only after trimming blanks and ignoring case."""
+    p = Prepared(spark, input_dir)
+    return Q.id_variants(p.relations, p.ownership, p.requests)
+
+
+def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Counts of every kind of dirty input."""
+    p = Prepared(spark, input_dir)
+    cycles = G.cycle_members(p.relations)
+    unreachable = G.unreachable_companies(p.relations, p.index)
+    return Q.integrity_counts(p.relations, p.ownership, cycles, unreachable)
+
+
+# --- change feed -------------------------------------------------------------------
+
+def apply_relation_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the change feed into the relations and store the merged relations."""
+    rel = S.read_relations(spark, input_dir)
+    merged = C.apply_changes(rel, S.read_changes(spark, input_dir))
+    path = store.publish_parquet(merged, output_dir(spark, "relations"))
+    return spark.read.schema(S.RELATIONS_SCHEMA).parquet(path)
+
+
+def relations_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The relations as they stood at the default moment."""
+    return C.relations_as_of(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir))
+
+
+def _merged_relations(spark: SparkSession, input_dir: str) -> DataFrame:
+    return apply_relation_changes(spark, input_dir)
+
+
+def hierarchy_after_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The hierarchy index over the merged relations."""
+    return H.hierarchy_index(_merged_relations(spark, input_dir)).select(*H.INDEX_COLUMNS)
+
+
+def membership_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Companies whose groups change with the change feed."""
+    p = Prepared(spark, input_dir)
+    after = H.hierarchy_index(_merged_relations(spark, input_dir))
+    return C.membership_changes(p.index, after)
+
+
+def refresh_enriched_after_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild and store the enriched table from the merged relations."""
+    merged = _merged_relations(spark, input_dir)
+    return E.rebuild_enriched(merged, S.read_ownership(spark, input_dir),
+                              output_dir(spark, "enriched_store"))
+
+
+# --- delivered files -------------------------------------------------------------------
+
+def relations_csv_scan_strict(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records of the well-formed delivered relations files."""
+    records, _ = D.strict_scan(S.read_delivery_lines(spark, input_dir), D.RELATIONS_PREFIX)
+    return records
+
+
+def ownership_csv_scan_strict(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records of the well-formed delivered ownership files."""
+    records, _ = D.strict_scan(S.read_delivery_lines(spark, input_dir), D.OWNERSHIP_PREFIX)
+    return records
+
+
+def delivery_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load every delivered file leniently; store records and quarantine; return the quarantine."""
+    relations, ownership, quarantine = D.lenient_load(S.read_delivery_lines(spark, input_dir))
+    out = output_dir(spark, "delivery")
+    store.publish_parquet(relations, f"{out}/company_relations")
+    store.publish_parquet(ownership, f"{out}/land_ownership")
+    path = store.publish_parquet(quarantine, f"{out}/quarantine")
+    return spark.read.parquet(path)
+
+
+def delivery_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Header, record and malformed-line check of every delivered file."""
+    return D.file_report(S.read_delivery_lines(spark, input_dir))
+
+
+# --- enriched table ---------------------------------------------------------------------
+
+def attach_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Described companies with the nested text of each group holding them."""
+    p = Prepared(spark, input_dir)
+    return E.attach_hierarchy(p.described, p.index, p.nested)
+
+
+def rebuild_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Full rebuild: store and return the enriched table."""
+    p = Prepared(spark, input_dir)
+    return E.rebuild_enriched(p.relations, p.ownership, output_dir(spark, "enriched_store"))
+
+
+def serving_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store and return the per-company serving rows."""
+    p = Prepared(spark, input_dir)
+    rows = E.serving_rows(O.company_parcels(p.relations, p.counts), p.ordered)
+    path = store.publish_parquet(rows, output_dir(spark, "serving"))
+    return spark.read.parquet(path)
+
+
+def csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the enriched rows as headed CSV and read them back."""
+    p = Prepared(spark, input_dir)
+    out = output_dir(spark, "enriched_store")
+    enriched = E.rebuild_enriched(p.relations, p.ownership, out)
+    return E.export_csv(enriched, f"{out}/csv")
+
+
+def enriched_reload(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild once, then read the stored enriched table back."""
+    p = Prepared(spark, input_dir)
+    out = output_dir(spark, "enriched_store")
+    E.rebuild_enriched(p.relations, p.ownership, out)
+    return E.read_enriched(spark, out)
+
+
+def lookup_report(spark: SparkSession, input_dir: str, company_id: str | None = None) -> DataFrame:
+    """Report of one company from the stored enriched table (stored first if needed)."""
+    p = Prepared(spark, input_dir)
+    out = output_dir(spark, "enriched_store")
+    if store.latest_version(spark, f"{out}/enriched") is None:
+        E.rebuild_enriched(p.relations, p.ownership, out)
+    requested = (R.most_landed_owner(p.ownership) if company_id is None
+                 else spark.createDataFrame([(company_id,)], "requested_id string"))
+    return E.lookup_report(E.read_enriched(spark, out), requested)
+
+
+def stored_tree_edges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Links read back from the stored nested texts."""
+    p = Prepared(spark, input_dir)
+    out = output_dir(spark, "enriched_store")
+    if store.latest_version(spark, f"{out}/enriched") is None:
+        E.rebuild_enriched(p.relations, p.ownership, out)
+    return E.stored_tree_edges(E.read_enriched(spark, out))
