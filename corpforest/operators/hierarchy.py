@@ -63,7 +63,7 @@ def hierarchy_index(relations: DataFrame) -> DataFrame:
     # Finished segments end at a top company; a top company alone is one.
     finished = [materialize(edges.where(top).select(
         F.col("company_id").alias("start"), F.col("company_id").alias("end"),
-        F.array("company_id").alias("seg")), "tops")]
+        F.array("company_id").alias("seg")).distinct(), "tops")]
 
     remaining = 1
     while remaining > 0:
