@@ -364,3 +364,113 @@ HIERARCHY_AFTER_CHANGES_SQL = "WITH RECURSIVE" + _WINNERS.format(where="") + ","
     INDEX_CTES.replace("FROM company_relations WHERE company_id IS NOT NULL",
                        "FROM merged WHERE company_id IS NOT NULL") + \
     "SELECT root_id, company_id, depth, path FROM ix"
+
+# --- enriched table ---------------------------------------------------------------
+
+_ENRICHED_SELECT = r"""
+SELECT cd.company_id, cd.name, cd.description, g.root_id, n.hierarchical_structure
+FROM cd LEFT JOIN (SELECT DISTINCT root_id, company_id FROM ix) g ON g.company_id = cd.company_id
+LEFT JOIN nested n ON n.root_id = g.root_id
+"""
+
+ATTACH_HIERARCHY_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + DESCRIPTION_CTES + "," + \
+    NESTED_CTES + _ENRICHED_SELECT
+
+REBUILD_ENRICHED_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + DESCRIPTION_CTES + "," + \
+    NESTED_CTES + ", att AS (" + _ENRICHED_SELECT + r""")
+SELECT company_id, name, description, hierarchical_structure FROM att
+"""
+
+REFRESH_ENRICHED_AFTER_CHANGES_SQL = "WITH RECURSIVE" + _WINNERS.format(where="") + "," + \
+    (INDEX_CTES + "," + DESCRIPTION_CTES).replace("company_relations", "merged") + "," + \
+    NESTED_CTES + ", att AS (" + _ENRICHED_SELECT + r""")
+SELECT company_id, name, description, hierarchical_structure FROM att
+"""
+
+SERVING_TABLE_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + DESCRIPTION_CTES + r"""
+SELECT cd.company_id, cd.name, cd.parent, cd.parcel_count, cd.description,
+       lo.root_id, lo.depth, lo.path, lo.is_leaf, lo.line_no
+FROM cd LEFT JOIN lo ON lo.company_id = cd.company_id
+"""
+
+STORED_TREE_EDGES_SQL = "WITH RECURSIVE" + INDEX_CTES + r"""
+SELECT DISTINCT root_id, path[len(path) - 1] AS parent_id, company_id, depth
+FROM ix WHERE depth >= 1
+"""
+
+# --- graph ----------------------------------------------------------------------------
+
+WEAK_COMPONENTS_SQL = r"""
+WITH RECURSIVE
+ok AS (SELECT company_id, parent FROM company_relations
+       WHERE company_id IS NOT NULL AND parent IS NOT NULL
+         AND NOT regexp_full_match(parent, '\s*')),
+und AS (SELECT company_id AS a, parent AS b FROM ok WHERE company_id <> parent
+        UNION SELECT parent, company_id FROM ok WHERE company_id <> parent),
+ids AS (SELECT DISTINCT company_id AS n FROM company_relations WHERE company_id IS NOT NULL),
+reach(n, m) AS (SELECT n, n FROM ids
+                UNION SELECT r.n, u.b FROM reach r JOIN und u ON u.a = r.m),
+comp AS (SELECT n, min(m) AS component_id FROM reach GROUP BY n)
+SELECT c.n AS company_id, c.component_id, s.component_size
+FROM comp c JOIN (SELECT component_id, count(*) AS component_size FROM comp GROUP BY 1) s
+USING (component_id)
+"""
+
+_LINK_REACH = r"""
+links AS (SELECT DISTINCT company_id AS v, parent AS u FROM company_relations
+          WHERE company_id IS NOT NULL AND parent IS NOT NULL),
+reach(v, u) AS (SELECT v, u FROM links
+                UNION SELECT r.v, l.u FROM reach r JOIN links l ON l.v = r.u)
+"""
+
+CYCLE_MEMBERS_SQL = "WITH RECURSIVE" + _LINK_REACH + r""",
+loop AS (SELECT v FROM reach WHERE v = u),
+mates AS (SELECT a.v, a.u FROM reach a JOIN reach b ON b.v = a.u AND b.u = a.v
+          WHERE a.v IN (SELECT v FROM loop))
+SELECT v AS company_id, min(u) AS cycle_id, count(DISTINCT u) AS cycle_size
+FROM mates GROUP BY v
+"""
+
+UNREACHABLE_COMPANIES_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + _LINK_REACH + r""",
+ids AS (SELECT DISTINCT company_id FROM company_relations WHERE company_id IS NOT NULL),
+un AS (SELECT company_id FROM ids WHERE company_id NOT IN (SELECT company_id FROM ix)),
+loop AS (SELECT DISTINCT v FROM reach WHERE v = u),
+missing AS (SELECT DISTINCT company_id FROM company_relations
+            WHERE company_id IS NOT NULL AND parent IS NOT NULL AND parent <> ''
+              AND parent NOT IN (SELECT company_id FROM ids)),
+above AS (SELECT un.company_id, un.company_id AS a FROM un
+          UNION SELECT un.company_id, r.u FROM un JOIN reach r ON r.v = un.company_id)
+SELECT company_id,
+       CASE WHEN bool_or(a IN (SELECT v FROM loop)) THEN 'cycle'
+            WHEN bool_or(a IN (SELECT company_id FROM missing)) THEN 'missing_parent'
+            ELSE 'blank_parent' END AS reason
+FROM above GROUP BY company_id
+"""
+
+INTEGRITY_REPORT_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + _LINK_REACH + r""",
+ids AS (SELECT DISTINCT company_id FROM company_relations WHERE company_id IS NOT NULL),
+loop AS (SELECT DISTINCT v FROM reach WHERE v = u),
+conflicts AS (SELECT company_id FROM (SELECT DISTINCT company_id, name, parent
+                                      FROM company_relations WHERE company_id IS NOT NULL)
+              GROUP BY company_id HAVING count(*) > 1),
+orphans AS (SELECT DISTINCT company_id, parent FROM company_relations
+            WHERE company_id IS NOT NULL AND parent IS NOT NULL AND parent <> ''
+              AND parent NOT IN (SELECT company_id FROM ids))
+SELECT 'null_company_id' AS "check",
+       (SELECT count(*) FROM company_relations WHERE company_id IS NULL) AS count
+UNION ALL SELECT 'repeated_company_rows', (SELECT count(*) FROM company_relations)
+    - (SELECT count(*) FROM (SELECT DISTINCT * FROM company_relations))
+UNION ALL SELECT 'conflicting_company_ids', (SELECT count(*) FROM conflicts)
+UNION ALL SELECT 'orphan_edges', (SELECT count(*) FROM orphans)
+UNION ALL SELECT 'cycle_members', (SELECT count(*) FROM loop)
+UNION ALL SELECT 'unreachable_companies',
+    (SELECT count(*) FROM ids WHERE company_id NOT IN (SELECT company_id FROM ix))
+UNION ALL SELECT 'null_owner_rows', (SELECT count(*) FROM land_ownership WHERE company_id IS NULL)
+UNION ALL SELECT 'unknown_owner_rows', (SELECT count(*) FROM land_ownership
+    WHERE company_id IS NOT NULL AND company_id NOT IN (SELECT company_id FROM ids))
+UNION ALL SELECT 'null_land_id_rows', (SELECT count(*) FROM land_ownership WHERE land_id IS NULL)
+UNION ALL SELECT 'repeated_ownership_rows', (SELECT count(*) FROM land_ownership)
+    - (SELECT count(*) FROM (SELECT DISTINCT * FROM land_ownership))
+UNION ALL SELECT 'companies_without_land', (SELECT count(*) FROM ids
+    WHERE company_id NOT IN (SELECT company_id FROM land_ownership WHERE company_id IS NOT NULL))
+"""

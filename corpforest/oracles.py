@@ -52,4 +52,15 @@ def oracle_queries() -> dict[str, str]:
         "relation_changes_stream": Q.RELATION_CHANGES_STREAM_SQL,
         "change_counts_by_day_stream": Q.CHANGE_COUNTS_BY_DAY_STREAM_SQL,
         "hierarchy_after_changes": Q.HIERARCHY_AFTER_CHANGES_SQL,
+        "attach_hierarchy": Q.ATTACH_HIERARCHY_SQL,
+        "rebuild_enriched": Q.REBUILD_ENRICHED_SQL,
+        "enriched_reload": Q.REBUILD_ENRICHED_SQL,
+        "csv_export": Q.REBUILD_ENRICHED_SQL,
+        "refresh_enriched_after_changes": Q.REFRESH_ENRICHED_AFTER_CHANGES_SQL,
+        "serving_table": Q.SERVING_TABLE_SQL,
+        "stored_tree_edges": Q.STORED_TREE_EDGES_SQL,
+        "weak_components": Q.WEAK_COMPONENTS_SQL,
+        "cycle_members": Q.CYCLE_MEMBERS_SQL,
+        "unreachable_companies": Q.UNREACHABLE_COMPANIES_SQL,
+        "integrity_report": Q.INTEGRITY_REPORT_SQL,
     }
