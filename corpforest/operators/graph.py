@@ -124,8 +124,9 @@ def _propagate(links: DataFrame, labels: DataFrame, forward: bool) -> DataFrame:
                   .select(F.col(dst).alias("node"), "label"))
         merged = current.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
         merged, seen = materialize_with_metrics(
-            merged.join(current.withColumnRenamed("label", "old"), "node")
-            .select("node", "label", (F.col("label") < F.col("old")).alias("changed")),
+            merged.join(current.withColumnRenamed("label", "old"), "node", "left")
+            .select("node", "label",
+                    (F.col("old").isNull() | (F.col("label") < F.col("old"))).alias("changed")),
             {"changed": F.count(F.when(F.col("changed"), 1))}, "labels")
         current = merged.drop("changed")
         if seen["changed"] == 0:

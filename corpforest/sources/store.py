@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v="
@@ -91,12 +92,24 @@ def publish_csv(df: DataFrame, table_dir: str) -> str:
     return path
 
 
+# Stands for a quoted empty field while reading, so it is told apart from an
+# unquoted empty field (NULL); it is turned back into '' right after the scan.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with a fixed schema, binding columns by position."""
-    reader = spark.read.schema(schema)
+    """Read a headed CSV folder with a fixed schema, binding columns by position.
+
+    An unquoted empty field reads as NULL and a quoted one ("") as ''.
+    """
+    reader = spark.read.schema(schema).option("emptyValue", _EMPTY_MARK)
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def read_latest_csv(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
