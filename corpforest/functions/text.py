@@ -6,8 +6,10 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Fixed texts of the company description and of the tree report.
 OWNER_PREFIX = "owner of "
@@ -89,3 +91,31 @@ def python_literal(value: Column | str) -> Column:
     slow = F.concat(quote, F.array_join(F.transform(F.split(v, ""), escape), ""), quote)
     fast = F.concat(F.lit("'"), v, F.lit("'"))
     return F.when(v.rlike(_NEEDS_ESCAPE), slow).otherwise(fast)
+
+
+# Code points the JVM's Unicode tables leave unassigned.  Python may know
+# them (a newer Unicode version), so their literal is taken from Python itself.
+_JVM_UNASSIGNED = r"\p{Cn}"
+
+
+def _repr_udf():
+    """Vectorized ``repr`` of strings; local definition so it ships by value."""
+    def literal(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else repr(v))
+
+    return F.pandas_udf(literal, StringType())
+
+
+_REPR = _repr_udf()
+
+
+def with_python_literal(df, value_col: str, out_col: str):
+    """Add ``out_col`` = ``value_col`` written as a Python literal, exactly as ``repr``.
+
+    Rows are split: the rare values holding code points unknown to the JVM go
+    through Python's own ``repr``; all others use the built-in expression.
+    """
+    rare = F.col(value_col).rlike(_JVM_UNASSIGNED)
+    common = df.where(~rare | rare.isNull()).withColumn(out_col, python_literal(value_col))
+    odd = df.where(rare).withColumn(out_col, _REPR(F.col(value_col)))
+    return common.unionByName(odd)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpforest.functions.text import python_literal
+from corpforest.functions.text import with_python_literal
 from corpforest.operators.hierarchy import INDEX_COLUMNS
 from corpforest.plans.ordering import ordered_concat
 
@@ -28,12 +28,11 @@ def with_next_depth(ordered: DataFrame) -> DataFrame:
     return ordered.join(nxt, ["root_id", "line_no"], "left")
 
 
-def _token(company_id: Column, is_leaf: Column, depth: Column, next_depth: Column) -> Column:
+def _token(quoted_id: Column, is_leaf: Column, depth: Column, next_depth: Column) -> Column:
     closing = F.repeat(F.lit("}"), depth - F.coalesce(next_depth, F.lit(0)))
     separator = F.when(next_depth.isNotNull(), F.lit(", ")).otherwise(F.lit(""))
     leaf = F.concat(F.lit("None"), closing, separator)
-    return F.concat(python_literal(company_id), F.lit(": "),
-                    F.when(is_leaf, leaf).otherwise(F.lit("{")))
+    return F.concat(quoted_id, F.lit(": "), F.when(is_leaf, leaf).otherwise(F.lit("{")))
 
 
 def nested_hierarchy(linked: DataFrame) -> DataFrame:
@@ -41,8 +40,9 @@ def nested_hierarchy(linked: DataFrame) -> DataFrame:
 
     ``linked`` is the ordered index with ``next_depth`` (see with_next_depth).
     """
-    tokens = linked.select("root_id", "line_no", _token(
-        F.col("company_id"), F.col("is_leaf"), F.col("depth"), F.col("next_depth")).alias("t"))
+    quoted = with_python_literal(linked, "company_id", "quoted_id")
+    tokens = quoted.select("root_id", "line_no", _token(
+        F.col("quoted_id"), F.col("is_leaf"), F.col("depth"), F.col("next_depth")).alias("t"))
     texts = ordered_concat(tokens, ["root_id"], "line_no", "t", "_body")
     return texts.select("root_id", F.concat(F.lit("{"), "_body", F.lit("}"))
                         .alias("hierarchical_structure"))
@@ -54,8 +54,9 @@ def subtree_nested(linked: DataFrame, requests: DataFrame) -> DataFrame:
     One row per request and occurrence of the company in the index (root_id
     and the occurrence's path); the requested company is outermost.
     """
-    rows = linked.select(*INDEX_COLUMNS, "line_no", "is_leaf", "next_depth",
-                         F.posexplode("path").alias("k", "requested"))
+    rows = with_python_literal(linked, "company_id", "quoted_id").select(
+        *INDEX_COLUMNS, "quoted_id", "line_no", "is_leaf", "next_depth",
+        F.posexplode("path").alias("k", "requested"))
     req = requests.where(F.col("company_id").isNotNull()).select(
         "request_id", F.col("company_id").alias("requested"))
     rel_depth = F.col("depth") - F.col("k")
@@ -63,7 +64,7 @@ def subtree_nested(linked: DataFrame, requests: DataFrame) -> DataFrame:
     tokens = (req.join(rows, "requested")
               .select("request_id", "root_id",
                       F.slice("path", 1, F.col("k") + 1).alias("path"), "line_no",
-                      _token(F.col("company_id"), F.col("is_leaf"), rel_depth, rel_next)
+                      _token(F.col("quoted_id"), F.col("is_leaf"), rel_depth, rel_next)
                       .alias("t")))
     texts = ordered_concat(tokens, ["request_id", "root_id", "path"], "line_no", "t", "_body")
     return texts.select("request_id", "root_id", "path",

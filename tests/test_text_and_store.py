@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corpforest.functions.text import python_literal
+from corpforest.functions.text import python_literal, with_python_literal
 from corpforest.plans import enriched as E
 from corpforest.sources import store
 from corpforest.sources.tables import ENRICHED_SCHEMA
@@ -25,7 +25,7 @@ def test_python_literal_matches_repr(spark):
 @given(st.lists(st.text(max_size=12), min_size=1, max_size=20))
 def test_python_literal_random(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    for r in df.select("t", python_literal(F.col("t")).alias("q")).collect():
+    for r in with_python_literal(df, "t", "q").collect():
         assert r.q == repr(r.t)
 
 
