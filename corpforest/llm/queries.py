@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpforest.llm.benchmark_overlap import covered_words, find_benchmark_passages
 from corpforest.llm.best_fit_packing import pack_matrices
+from corpforest.llm.jaccard_join import similar_groups
 from corpforest.llm.ordered_packing import pack_in_order
 from corpforest.llm.quality_rules import judge_documents
 from corpforest.llm.token_counts import count_tokens
@@ -50,3 +51,8 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
                         (hit > 0).alias("contaminated"), F.size("near_items").alias("n_near_items"))
+
+
+def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups of documents joined by a Jaccard similarity of 0.85 or more over 4-word shingles."""
+    return similar_groups(_table(spark, input_dir, "documents"), n=4, percent=85)
