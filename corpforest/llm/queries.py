@@ -10,6 +10,7 @@ from corpforest.llm.best_fit_packing import pack_matrices
 from corpforest.llm.jaccard_join import similar_groups
 from corpforest.llm.ordered_packing import pack_in_order
 from corpforest.llm.quality_rules import judge_documents
+from corpforest.llm.repeated_passages import find_repeated_passages
 from corpforest.llm.token_counts import count_tokens
 
 #: Documents of more tokens do not fit the short training context.
@@ -56,3 +57,8 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups of documents joined by a Jaccard similarity of 0.85 or more over 4-word shingles."""
     return similar_groups(_table(spark, input_dir, "documents"), n=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with others or repeat themselves."""
+    return find_repeated_passages(_table(spark, input_dir, "documents"))
