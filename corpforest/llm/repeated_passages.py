@@ -35,6 +35,9 @@ CONTEXT = MIN_WORDS - SHARED
 TABLE_BITS = 25
 #: Passages with more occurrences may be spread over several tasks.
 COMMON = 10_000
+#: Suffixes are compared with so many on either side: the longest match to the right is the next
+#: one's, but another may reach further left.
+NEIGHBOURS = 4
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -151,28 +154,37 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every suffix its matches with the one before and the one after it in sorted order.
+    """For every suffix the words it shares with its nearest ``NEIGHBOURS`` in sorted order, on either side.
 
-    ``long`` tells whether a match reaches ``MIN_WORDS``; a shorter one still shares ``SHARED`` words.
+    ``long`` tells whether a match reaches ``MIN_WORDS``; only then do further words count.  The
+    last suffixes of a batch are seen again with the next one.
     """
-    last = None
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = batch if last is None else pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        last = batch.slice(batch.num_rows - 1) if batch.num_rows else last
-        if rows.num_rows < 2:
+        rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches(max_chunksize=None)
+        if not rows:
             continue
-        prints = rows.column("fingerprint").to_numpy()
-        one = np.nonzero(prints[1:] == prints[:-1])[0]
+        rows = rows[0]
+        held = [rows.slice(max(0, rows.num_rows - NEIGHBOURS))]
+        prints, position = rows.column("fingerprint").to_numpy(), rows.column("position").to_numpy()
         after, before = _matrix(rows.column("after")), _matrix(rows.column("before"))
-        right = SHARED + _common(after[one], after[one + 1])
-        left = _common(before[one], before[one + 1])
-        for side in (one, one + 1):
-            own = rows.select(["key", "id", "position", "is_first"]).take(pa.array(side))
-            position = own.column("position").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [own.column("key"), own.column("id"), pa.array((position - left).astype(np.int32)),
-                 pa.array((position + right).astype(np.int32)), pa.array(left + right >= MIN_WORDS),
-                 own.column("is_first")], ["key", "id", "start", "end", "long", "is_first"])
+        best = np.zeros((2, 2, rows.num_rows), dtype=np.int32)  # short and long; words to the left and right
+        for step in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
+            one = np.nonzero(prints[step:] == prints[:-step])[0]
+            right = SHARED + _common(after[one], after[one + step])
+            left = _common(before[one], before[one + step])
+            long = left + right >= MIN_WORDS
+            for kind, some in enumerate((~long, long)):
+                for side in (one[some], one[some] + step):
+                    for best_words, words in zip(best[kind], (left[some], right[some])):
+                        best_words[side] = np.maximum(best_words[side], words)
+        long = best[1, 1] > 0
+        left, right = np.where(long, best[1], best[0])
+        met = pa.array(right > 0)
+        yield pa.RecordBatch.from_arrays(
+            [c.filter(met) for c in (rows.column("key"), rows.column("id"), pa.array(position - left),
+                                     pa.array(position + right), pa.array(long), rows.column("is_first"))],
+            ["key", "id", "start", "end", "long", "is_first"])
 
 
 def merge_matches(matches: list[tuple[int, int, bool]]) -> list[tuple[int, int]]:
