@@ -226,16 +226,8 @@ def _compare(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(sets, "set_key").groupBy("task").applyInPandas(compare, "a bigint, b bigint")
 
 
-def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = NGRAM,
-                   percent: int = PERCENT) -> DataFrame:
-    """``id_col, n_shingles, component_id`` for every row of ``docs``.
-
-    Two documents are linked when their sets of ``n``-word shingles (A-Z lower-cased, split
-    at white space) have a Jaccard similarity of at least ``percent`` / 100; ``component_id`` is the
-    smallest id reachable by links, the document's own included.  A text of fewer than ``n`` words is
-    one shingle.  Null, empty and blank texts have no shingles and are linked with nothing.  Rows
-    with repeated ids each keep a row.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
+    """``id, text_key, size, component, component_id`` for every row of ``docs``."""
     docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_key"),
                        F.col(text_col).alias("text"))
     signed = materialize(_signed_sets(docs, n, percent), "signed_sets")
@@ -258,7 +250,39 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = firsts.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labelled = named.join(least, "component").select("set_key", "component_id")
-    return signed.select("id", "size", "set_key").join(labelled, "set_key", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "id").alias("component_id"))
+    labelled = named.join(least, "component").select("set_key", "component", "component_id")
+    return signed.select("id", "text_key", "size", "set_key").join(labelled, "set_key", "left").select(
+        "id", "text_key", "size", "component", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = NGRAM,
+                   percent: int = PERCENT) -> DataFrame:
+    """``id_col, n_shingles, component_id`` for every row of ``docs``.
+
+    Two documents are linked when their sets of ``n``-word shingles (A-Z lower-cased, split
+    at white space) have a Jaccard similarity of at least ``percent`` / 100; ``component_id`` is the
+    smallest id reachable by links, the document's own included.  A text of fewer than ``n`` words is
+    one shingle.  Null, empty and blank texts have no shingles and are linked with nothing.  Rows
+    with repeated ids each keep a row.
+    """
+    return _grouped(docs, id_col, text_col, n, percent).select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = NGRAM,
+                           percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, of every group of similar ones.
+
+    Documents without words are alike to none and stay.  Of rows with equal id and text one stays.
+    """
+    lone = F.coalesce("component", F.xxhash64("id", "text_key", F.lit("lone")))
+    kept = _grouped(docs, id_col, text_col, n, percent).groupBy(lone.alias("component")).agg(
+        F.min(F.struct("id", "text_key")).alias("least"), F.count(F.lit(1)).alias("rows")).select(
+        F.col("least.id").alias("kept_id"), F.col("least.text_key").alias("kept_text"), "rows")
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(
+        kept, F.col(f"row.{id_col}").eqNullSafe(F.col("kept_id"))
+        & (F.xxhash64(f"row.{text_col}") == F.col("kept_text")))
+    # Only members of larger groups can be repeated rows, so all others skip the shuffle.
+    single = rows.where("rows = 1").select("row")
+    first = rows.where("rows > 1").groupBy("kept_id", "kept_text").agg(F.first("row").alias("row")).select("row")
+    return single.unionByName(first).select("row.*")

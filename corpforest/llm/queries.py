@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpforest.llm.benchmark_overlap import covered_words, find_benchmark_passages
 from corpforest.llm.best_fit_packing import pack_matrices
+from corpforest.llm.html_text import extract_main_text
 from corpforest.llm.jaccard_join import similar_groups
+from corpforest.llm.labelled import fold
+from corpforest.llm.line_quality import score_line_quality
 from corpforest.llm.ordered_packing import pack_in_order
 from corpforest.llm.quality_rules import judge_documents
 from corpforest.llm.repeated_passages import find_repeated_passages
 from corpforest.llm.token_counts import count_tokens
+from corpforest.llm.toxicity import score_toxicity
 
 #: Documents of more tokens do not fit the short training context.
 CONTEXT_TOKENS = 512
@@ -62,3 +66,28 @@ def similar_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with others or repeat themselves."""
     return find_repeated_passages(_table(spark, input_dir, "documents"))
+
+
+def _with_prediction(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out for testing."""
+    held_out = fold("doc_id", 4) == 2
+    scores = score_line_quality(_table(spark, input_dir, "documents"), _table(spark, input_dir, "labels"), ~held_out)
+    return _with_prediction(scores, held_out, 0.7)
+
+
+def document_toxicity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out for testing."""
+    held_out = fold("doc_id", 5) == 0
+    scores = score_toxicity(_table(spark, input_dir, "documents"), _table(spark, input_dir, "labels"), ~held_out)
+    return _with_prediction(scores, held_out, 0.5)
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, input_dir, "pages").select("page_id", "url", "html")).withColumn(
+        "n_chars", F.char_length("text").cast("bigint"))
