@@ -4,7 +4,8 @@ Candidates come from PartEnum signatures.  Sets are put into size bands one simi
 wide; every set takes part in its own band and the next.  Two similar sets of a band differ in at
 most ``k`` features, so when the feature domain is hashed into ``k + 1 + spare`` partitions, at
 least ``spare + 1`` of them hold the same features in both sets.  A signature is the content of
-one partition, or of each pair of partitions where sets are small; similar sets share one.
+one partition, or of each pair of partitions where sets are small; similar sets share several, and
+sets that share too few with all others are done.
 
 Sets that share signatures form families.  A family is compared in blocks of bounded size, each
 pair of blocks in a task of its own, which returns a spanning forest of the links it finds
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpforest.llm.bit_table import bit_table, may_hold
 from corpforest.llm.words import SPACE_SEPARATED, as_lists, mix, ngrams, slices, split_words
 from corpforest.operators.graph import connected_labels
 from corpforest.session import materialize
@@ -29,9 +31,11 @@ NGRAM = 5
 PERCENT = 80
 #: Up to this many differences, signatures are pairs of partitions.
 PAIRED_UPTO = 6
+#: Partitions beyond those that differences can spoil.
+SPARE, SPARE_PAIRED = 3, 2
 #: A family is compared in blocks of about this many sets and features at most.
-BLOCK_SETS = 1024
-BLOCK_FEATURES = 1 << 20
+BLOCK_SETS = 2048
+BLOCK_FEATURES = 1 << 21
 COLUMNS_AT_ONCE = 4096
 
 
@@ -66,17 +70,24 @@ class SizeBands:
         return int(np.searchsorted(self.lower, size, "right")) - 1
 
     def differences(self, band: int) -> int:
-        """Most features by which two similar sets of at most the band's largest size differ."""
+        """Most features by which a set of the band and a similar one of the band below can differ.
+
+        Similar sets of the band below itself differ less, so this holds for all who take part.
+        """
         while len(self.lower) < band + 2:
             self.band(self.lower[-1])
-        largest = self.lower[band + 1] - 1
-        return (100 - self.percent) * 2 * largest // (100 + self.percent)
+        sizes = self.lower[band] - 1 + self.lower[band + 1] - 1
+        return (100 - self.percent) * sizes // (100 + self.percent)
+
 
+def signatures(features: np.ndarray, band: int, k: int) -> tuple[np.ndarray, int]:
+    """Signatures of a set in one band whose similar sets differ in at most ``k >= 1`` features.
 
-def signatures(features: np.ndarray, band: int, k: int) -> np.ndarray:
-    """Signatures of a set in one band whose similar sets differ in at most ``k >= 1`` features."""
-    chosen = 2 if k <= PAIRED_UPTO else 1
-    parts = k + 1 + chosen
+    Also returns how many of them, at least, every similar set shares.
+    """
+    paired = k <= PAIRED_UPTO
+    spare = SPARE_PAIRED if paired else SPARE
+    parts = k + 1 + spare
     with np.errstate(over="ignore"):
         part = (mix(features + np.uint64(band)) % np.uint64(parts)).astype(np.int64)
         content = np.zeros(parts, dtype=np.uint64)
@@ -84,13 +95,14 @@ def signatures(features: np.ndarray, band: int, k: int) -> np.ndarray:
         size = np.bincount(part, minlength=parts).astype(np.uint64)
         content = mix(content + size + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
         full = size > 0
-        if (~full).sum() > chosen:  # too few partitions with features for the guarantee: empty ones count too
-            full[:] = True
-        if chosen == 1:
-            return content[full]
+        empty = int((~full).sum())
+        if empty > spare:  # too few partitions with features for the guarantee: empty ones count too
+            full[:], empty = True, 0
+        if not paired:
+            return content[full], spare + 1 - empty
         pairs = np.array(list(combinations(range(parts), 2)))
         pairs = pairs[full[pairs].any(axis=1)]
-        return mix(content[pairs[:, 0]] * np.uint64(3) + content[pairs[:, 1]])
+        return mix(content[pairs[:, 0]] * np.uint64(3) + content[pairs[:, 1]]), 3 - (empty == 2)
 
 
 def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -98,7 +110,7 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     Of the sets that share a signature within a run of rows, the first carries it on and the
     others name that one as their peer, so a signature that many sets have leaves each task
-    only a few times.
+    only a few times.  ``missing`` is how many more signatures a set must share to have a partner.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = SizeBands(percent)
@@ -106,7 +118,7 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for part in slices(batch, "text"):
                 sets = word_sets(part.column("text"), n)
                 keys = [set_key(s) if len(s) else None for s in sets]
-                nodes, owners, found, seen = [], [], [], set()
+                nodes, owners, found, need, seen = [], [], [], [], set()
                 for i, (features, key) in enumerate(zip(sets, keys)):
                     if key is None or key in seen:
                         continue
@@ -115,24 +127,27 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     for band in (own, own + 1):
                         k = bands.differences(band)
                         if k:
-                            found.append(signatures(features, band, k))
+                            signed, least = signatures(features, band, k)
+                            found.append(signed)
+                            need.append(least)
                             owners.append(i)
                             nodes.append((key, band))
                 count = np.array([len(f) for f in found], dtype=np.int64)
                 flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
                 who = np.repeat(np.arange(len(found)), count)
-                _, first, group = np.unique(flat, return_index=True, return_inverse=True)
+                _, first, group, times = np.unique(flat, return_index=True, return_inverse=True, return_counts=True)
                 leads = np.zeros(len(flat), dtype=bool)
                 leads[first] = True
                 peer = who[first][group]
-                rows = {"band": [], "signatures": [], "peers": []}
+                met = np.bincount(who, weights=times[group] > 1, minlength=len(found)).astype(int)
                 at = np.searchsorted(who, np.arange(len(found) + 1))
                 per_row = [[] for _ in sets]
                 for v, owner in enumerate(owners):
                     own = slice(at[v], at[v + 1])
                     others = {nodes[p][0] for p in np.unique(peer[own][~leads[own]]).tolist()}
                     per_row[owner].append({"band": nodes[v][1], "signatures": flat[own][leads[own]].view(np.int64),
-                                           "peers": list(others - {nodes[v][0]})})
+                                           "peers": list(others - {nodes[v][0]}),
+                                           "missing": need[v] - int(met[v])})
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(keys, pa.int64()), pa.array(per_row, _NODES)],
@@ -140,29 +155,44 @@ def _signed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(sign, f"id {id_type}, text_key bigint, size bigint, set_key bigint, nodes "
-                                 "array<struct<band:int,signatures:array<bigint>,peers:array<bigint>>>")
+                                 "array<struct<band:int,signatures:array<bigint>,peers:array<bigint>,missing:int>>")
 
 
 _NODES = pa.list_(pa.struct([("band", pa.int32()), ("signatures", pa.list_(pa.int64())),
-                             ("peers", pa.list_(pa.int64()))]))
+                             ("peers", pa.list_(pa.int64())), ("missing", pa.int32())]))
 
 
 def _families(signed: DataFrame) -> DataFrame:
-    """``family, set_key, size`` of every set that shares a signature with another one."""
-    node = F.xxhash64("set_key", "n.band")
-    nodes = signed.where("size(nodes) > 0").select("set_key", "size", F.explode("nodes").alias("n"))
-    named = nodes.select(node.alias("node"), "set_key", "size", "n.signatures", "n.peers", "n.band")
-    near = named.select("node", "band", F.explode("peers").alias("peer")).select(
-        F.col("node").alias("a"), F.xxhash64("peer", "band").alias("b"))
-    shared = named.select("node", F.explode("signatures").alias("signature"))
-    groups = shared.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b"),
-                                             F.count(F.lit(1)).alias("n")).where("a != b")
-    groups = materialize(groups, "signature_groups")
-    wide = groups.where("n > 2").select("signature", "a")
-    edges = near.unionByName(groups.select("a", "b")).unionByName(
-        shared.join(wide, "signature").select("a", F.col("node").alias("b")))
+    """``family, set_key, size`` of every set that shares enough signatures with others."""
+    nodes = signed.where("size(nodes) > 0").select("set_key", "size", F.explode("nodes").alias("n")).select(
+        F.xxhash64("set_key", "n.band").alias("node"), "set_key", "size", "n.*")
+    groups = materialize(
+        nodes.select("node", F.explode("signatures").alias("signature")).groupBy("signature")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").drop("last"),
+        "signature_groups")
+    shared = signed.sparkSession.sparkContext.broadcast(bit_table(groups, "signature"))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("signatures")
+            flat = lists.flatten().to_numpy()
+            held = may_hold(shared.value, flat)
+            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            yield pa.record_batch([batch.column("node").take(pa.array(owner[held])), pa.array(flat[held])],
+                                  ["node", "signature"])
+
+    members = materialize(nodes.select("node", "signatures").mapInArrow(thin, "node bigint, signature bigint")
+                          .join(groups, "signature").select("node", "first"), "signature_members")
+    met = members.groupBy("node").agg(F.count(F.lit(1)).alias("met"))
+    alive = materialize(nodes.join(met, "node", "left").where(F.coalesce("met", F.lit(0)) >= F.col("missing"))
+                        .select("node", "set_key", "size", "band", "peers"), "signed_nodes")
+    near = alive.select(F.col("node").alias("a"), "band", F.explode("peers").alias("peer")).select(
+        "a", F.xxhash64("peer", "band").alias("b"))
+    # The first of a group may be done itself; it still connects the others.
+    edges = near.unionByName(members.join(alive.select("node"), "node", "left_semi").select(
+        F.col("node").alias("a"), F.col("first").alias("b")))
     labels = connected_labels(edges.where("a != b").distinct())
-    return named.select("node", "set_key", "size").distinct().join(labels, "node").select(
+    return alive.select("node", "set_key", "size").distinct().join(labels, "node").select(
         F.col("component").alias("family"), "set_key", "size")
 
 
@@ -233,17 +263,22 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
     signed = materialize(_signed_sets(docs, n, percent), "signed_sets")
     families = materialize(_families(signed), "families")
 
+    wanted = families.select("set_key").distinct()
+    texts = signed.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(texts, "text_key"))
+
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(shared.value, batch.column("text_key").to_numpy())))
             for part in slices(batch, "text"):
-                sets = word_sets(part.column("text"), n)
-                yield pa.record_batch([pa.array([set_key(s) for s in sets], pa.int64()),
-                                       pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "features"])
-
-    one_text = (signed.join(families.select("set_key").distinct(), "set_key", "left_semi")
-                .groupBy("set_key").agg(F.min("text_key").alias("text_key")).select("text_key"))
-    texts = docs.join(one_text, "text_key", "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    sets = materialize(texts.select("text").mapInArrow(features, "set_key bigint, features binary"), "feature_sets")
+                sets = {set_key(s): s for s in word_sets(part.column("text"), n)}
+                yield pa.record_batch([pa.array(list(sets), pa.int64()),
+                                       pa.array([s.tobytes() for s in sets.values()], pa.binary())],
+                                      ["set_key", "features"])
+
+    found = docs.select("text_key", "text").mapInArrow(features, "set_key bigint, features binary")
+    sets = materialize(found.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(
+        F.first("features").alias("features")), "feature_sets")
     labels = connected_labels(_compare(families, sets, percent))
 
     firsts = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"))

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpforest.llm.bit_table import bit_table, may_hold
 from corpforest.llm.words import SPACE_SEPARATED, Words, ngrams, slices, split_words
 from corpforest.session import materialize
 
@@ -31,8 +32,6 @@ SPACING = 24
 SHARED = MIN_WORDS - SPACING + 1
 #: Words of context on each side that decide whether a match reaches ``MIN_WORDS``.
 CONTEXT = MIN_WORDS - SHARED
-#: Size of the table of repeated fingerprints; a fuller table only lets more suffixes through.
-TABLE_BITS = 25
 #: Passages with more occurrences may be spread over several tasks.
 COMMON = 10_000
 #: Suffixes are compared with so many on either side: the longest match to the right is the next
@@ -103,16 +102,6 @@ def _repeated_fingerprints(docs: DataFrame) -> DataFrame:
     return found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
-def _bit_table(prints: DataFrame) -> np.ndarray:
-    """A table of ``2**TABLE_BITS`` bits, set for the low bits of every fingerprint."""
-    low = F.col("fingerprint").bitwiseAND((1 << TABLE_BITS) - 1)
-    cells = prints.groupBy(F.shiftright(low, 5).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(fingerprint & 31 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 5), dtype=np.uint32)
-    table[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().astype(np.uint32)
-    return table
-
-
 def _suffixes(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """Anchors whose fingerprint may be repeated, with the words around them."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -123,10 +112,8 @@ def _suffixes(docs: DataFrame, table: np.ndarray) -> DataFrame:
             for part in slices(batch, "text"):
                 words = _padded(part.column("text"))
                 at, prints = anchors(words)
-                low = prints & np.uint64((1 << TABLE_BITS) - 1)
                 doc = np.searchsorted(words.first, at, "right") - 1
-                held = (bits[low >> np.uint64(5)] >> (low & np.uint64(31)).astype(np.uint32)) & 1 == 1
-                held &= doc < part.num_rows
+                held = may_hold(bits, prints) & (doc < part.num_rows)
                 at, prints, doc = at[held], prints[held], doc[held]
                 short = (words.hash >> np.uint64(48)).astype(">u2") | np.uint16(1)  # 0 stands for no word
                 right, left = at[:, None] + SHARED + reach, at[:, None] - 1 - reach
@@ -223,7 +210,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def _spans(docs: DataFrame) -> DataFrame:
     prints = materialize(_repeated_fingerprints(docs), "repeated_fingerprints")
-    found = _suffixes(docs, _bit_table(prints)).join(prints, "fingerprint")
+    found = _suffixes(docs, bit_table(prints, "fingerprint")).join(prints, "fingerprint")
     common = F.col("n") > COMMON
     ordered = found.withColumn("is_first", F.struct("key", "position") == F.col("first")).repartitionByRange(
         "fingerprint", *(F.when(common, F.col(c)) for c in ("after", "before", "key"))).sortWithinPartitions(
