@@ -196,10 +196,38 @@ def _families(signed: DataFrame) -> DataFrame:
         F.col("component").alias("family"), "set_key", "size")
 
 
-def link_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Edges between positions of ``sets`` that connect all sets joined by similar pairs."""
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
-    row = np.repeat(np.arange(len(sets)), sizes)
+def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_key, size, features``: sets that can still have a partner, less their features of no other set.
+
+    Whatever a set shares with a similar one occurs at least twice, so a set with too few such
+    features is done.  This spares the comparison all documents that only have a passage in common.
+    """
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64))], ["feature"])
+
+    repeated = sets.select("features").mapInArrow(single, "feature bigint").groupBy("feature").count().where("count > 1")
+    shared = sets.sparkSession.sparkContext.broadcast(bit_table(repeated, "feature"))
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            whole = [np.frombuffer(f, np.uint64) for f in batch.column("features").to_pylist()]
+            common = [f[may_hold(shared.value, f)] for f in whole]
+            live = [i for i, (f, c) in enumerate(zip(whole, common)) if 100 * len(c) >= percent * len(f)]
+            yield pa.record_batch([batch.column("set_key").take(pa.array(live, pa.int64())),
+                                   pa.array([len(whole[i]) for i in live], pa.int64()),
+                                   pa.array([common[i].tobytes() for i in live], pa.binary())],
+                                  ["set_key", "size", "features"])
+
+    return sets.mapInArrow(thin, "set_key bigint, size bigint, features binary")
+
+
+def link_forest(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Edges between positions of ``sets`` that connect all sets joined by similar pairs.
+
+    ``sizes`` count all features of each set; those that no other set has may be left out of ``sets``.
+    """
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     features, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     while True:  # features of one set alone never meet; without enough others a set has no partner
         common = np.bincount(row, weights=seen[column] > 1, minlength=len(sets))
@@ -239,6 +267,7 @@ def link_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _compare(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` between set keys, enough to connect every similar pair of a family."""
+    families = families.drop("size").join(sets.select("set_key", "size"), "set_key")
     blocks = families.groupBy("family").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_FEATURES)).alias("blocks"))
     placed = families.join(blocks, "family").withColumn("block", F.pmod("set_key", "blocks"))
@@ -250,7 +279,7 @@ def _compare(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         features = [np.frombuffer(f, np.uint64) for f in frame["features"]]
         keys = frame["set_key"].to_numpy()
-        edges = link_forest(features, percent) if len(keys) > 1 else []
+        edges = link_forest(features, frame["size"].to_numpy(), percent) if len(keys) > 1 else []
         return pd.DataFrame({"a": [keys[i] for i, _ in edges], "b": [keys[j] for _, j in edges]}, dtype="int64")
 
     return pairs.join(sets, "set_key").groupBy("task").applyInPandas(compare, "a bigint, b bigint")
@@ -279,6 +308,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
     found = docs.select("text_key", "text").mapInArrow(features, "set_key bigint, features binary")
     sets = materialize(found.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(
         F.first("features").alias("features")), "feature_sets")
+    sets = materialize(_with_partners(sets, percent), "partner_sets")
     labels = connected_labels(_compare(families, sets, percent))
 
     firsts = signed.where("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first_id"))
