@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpforest.session import materialize, materialize_with_metrics
+from corpforest.session import materialize, materialize_with_metrics, release
 
 
 def parent_links(relations: DataFrame) -> DataFrame:
@@ -63,7 +63,10 @@ def connected_labels(edges: DataFrame) -> DataFrame:
     """
     current = materialize(_canonical(edges.select("a", "b")), "cc")
     while _star_violations(current) > 0:
-        current = materialize(_small_star(materialize(_large_star(current), "cc")), "cc")
+        large = materialize(_large_star(current), "cc")
+        release(current)
+        current = materialize(_small_star(large), "cc")
+        release(large)
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centers = current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))
     return leaves.unionByName(centers).distinct()

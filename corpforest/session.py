@@ -13,9 +13,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names.
 
     The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext).  Only when neither is set -- local runs and tests -- a folder
-    under the SQL warehouse directory is chosen and registered, so iterative
-    jobs can still cut their lineage.
+    SparkContext).  Only a local session without that setting gets a folder
+    under the SQL warehouse directory; on a cluster, where such a folder might
+    be local to one machine, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,9 +23,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_corpforest_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, configured)
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_corpforest_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -54,9 +54,24 @@ def materialize_with_metrics(df: DataFrame, metrics: dict[str, Column] | None =
         df = df.observe(observation, *[m.alias(k) for k, m in metrics.items()])
     df.write.parquet(path)
     values = dict(observation.get) if observation is not None else {}
-    return spark.read.parquet(path), values
+    table = spark.read.parquet(path)
+    table.work_path = path
+    return table, values
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """``materialize_with_metrics`` without metrics."""
     return materialize_with_metrics(df, None, name)[0]
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that ``materialize`` wrote, once nothing reads it any more.
+
+    Any other DataFrame, one derived from such a table included, is left alone.
+    """
+    path = getattr(table, "work_path", None)
+    if path is None:
+        return
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
