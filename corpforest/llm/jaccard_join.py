@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from corpforest.llm.bit_table import bit_table, may_hold
 from corpforest.llm.words import SPACE_SEPARATED, as_lists, mix, ngrams, slices, split_words
 from corpforest.operators.graph import connected_labels
-from corpforest.session import materialize
+from corpforest.session import materialize, release
 
 NGRAM = 5
 PERCENT = 80
 #: Up to this many differences, signatures are pairs of partitions.
 PAIRED_UPTO = 6
-#: Partitions beyond those that differences can spoil.
-SPARE, SPARE_PAIRED = 3, 2
+#: Partitions beyond those that differences can spoil; without pairs, one for every so many
+#: differences.  More of them turn away sets that only have a passage in common.
+SPARE, SPARE_PAIRED, SPARE_EVERY = 3, 2, 8
 #: A family is compared in blocks of about this many sets and features at most.
 BLOCK_SETS = 2048
 BLOCK_FEATURES = 1 << 21
@@ -86,7 +87,7 @@ def signatures(features: np.ndarray, band: int, k: int) -> tuple[np.ndarray, int
     Also returns how many of them, at least, every similar set shares.
     """
     paired = k <= PAIRED_UPTO
-    spare = SPARE_PAIRED if paired else SPARE
+    spare = SPARE_PAIRED if paired else max(SPARE, k // SPARE_EVERY)
     parts = k + 1 + spare
     with np.errstate(over="ignore"):
         part = (mix(features + np.uint64(band)) % np.uint64(parts)).astype(np.int64)
@@ -166,9 +167,9 @@ def _families(signed: DataFrame) -> DataFrame:
     """``family, set_key, size`` of every set that shares enough signatures with others."""
     nodes = signed.where("size(nodes) > 0").select("set_key", "size", F.explode("nodes").alias("n")).select(
         F.xxhash64("set_key", "n.band").alias("node"), "set_key", "size", "n.*")
-    groups = materialize(
-        nodes.select("node", F.explode("signatures").alias("signature")).groupBy("signature")
-        .agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last").drop("last"),
+    groups = materialize(  # a short hash of the node is enough to tell whether a signature has several
+        nodes.select(F.hash("node").alias("short"), F.explode("signatures").alias("signature")).groupBy("signature")
+        .agg(F.min("short").alias("low"), F.max("short").alias("high")).where("low != high").select("signature"),
         "signature_groups")
     shared = signed.sparkSession.sparkContext.broadcast(bit_table(groups, "signature"))
 
@@ -182,14 +183,15 @@ def _families(signed: DataFrame) -> DataFrame:
                                   ["node", "signature"])
 
     members = materialize(nodes.select("node", "signatures").mapInArrow(thin, "node bigint, signature bigint")
-                          .join(groups, "signature").select("node", "first"), "signature_members")
+                          .join(groups, "signature"), "signature_members")
+    firsts = members.groupBy("signature").agg(F.min("node").alias("first"))
     met = members.groupBy("node").agg(F.count(F.lit(1)).alias("met"))
     alive = materialize(nodes.join(met, "node", "left").where(F.coalesce("met", F.lit(0)) >= F.col("missing"))
                         .select("node", "set_key", "size", "band", "peers"), "signed_nodes")
     near = alive.select(F.col("node").alias("a"), "band", F.explode("peers").alias("peer")).select(
         "a", F.xxhash64("peer", "band").alias("b"))
     # The first of a group may be done itself; it still connects the others.
-    edges = near.unionByName(members.join(alive.select("node"), "node", "left_semi").select(
+    edges = near.unionByName(members.join(alive.select("node"), "node", "left_semi").join(firsts, "signature").select(
         F.col("node").alias("a"), F.col("first").alias("b")))
     labels = connected_labels(edges.where("a != b").distinct())
     return alive.select("node", "set_key", "size").distinct().join(labels, "node").select(
@@ -291,6 +293,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int)
                        F.col(text_col).alias("text"))
     signed = materialize(_signed_sets(docs, n, percent), "signed_sets")
     families = materialize(_families(signed), "families")
+    with_signatures, signed = signed, materialize(signed.drop("nodes"), "keyed_sets")
+    release(with_signatures)
 
     wanted = families.select("set_key").distinct()
     texts = signed.join(wanted, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
