@@ -10,6 +10,7 @@ building lines -- stays in Spark.
 from __future__ import annotations
 
 import ast
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -26,18 +27,24 @@ NODE_TYPE = T.ArrayType(T.StructType([
 
 def _nodes_udf():
     """Build the UDF; its helpers are local so they ship by value to executors."""
+    token = re.compile(r"""[{}]|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\"""", re.S)
+
     def nodes_of(text):
+        """One scan over ids and braces, so trees may be of any depth."""
         if text is None:
             return None
-        out = []
-        # Depth-first in text order with an explicit stack: (parent, key, value, depth).
-        pending = list(reversed([(None, k, v, 0) for k, v in ast.literal_eval(text).items()]))
-        while pending:
-            parent, key, value, depth = pending.pop()
-            out.append({"line_no": len(out) + 1, "company_id": key, "parent_id": parent,
-                        "depth": depth, "is_leaf": value is None})
-            if value is not None:
-                pending.extend(reversed([(key, k, v, depth + 1) for k, v in value.items()]))
+        out, above = [], []
+        for match in token.finditer(text):
+            found = match[0]
+            if found == "{":
+                above.append(out[-1]["company_id"] if out else None)
+                if out:
+                    out[-1]["is_leaf"] = False
+            elif found == "}":
+                above.pop()
+            else:
+                out.append({"line_no": len(out) + 1, "company_id": ast.literal_eval(found),
+                            "parent_id": above[-1], "depth": len(above) - 1, "is_leaf": True})
         return out
 
     def parse(texts: pd.Series) -> pd.Series:

@@ -8,6 +8,8 @@ checkpoint folder unless given an explicit output folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from corpforest.operators import ownership as O
 from corpforest.operators import quality as Q
 from corpforest.operators import reports as R
 from corpforest.plans import enriched as E
-from corpforest.session import work_path
+from corpforest.session import checkpoint_root
 from corpforest.sources import delivery as D
 from corpforest.sources import store
 from corpforest.sources import tables as S
@@ -28,11 +30,16 @@ from corpforest.sources import tables as S
 OUTPUT_CONF = "spark.corpforest.output.dir"
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Where a job stores its tables: ``spark.corpforest.output.dir`` if set,
-    else a fresh folder below the shared checkpoint folder."""
-    configured = spark.conf.get(OUTPUT_CONF, None)
-    return f"{configured.rstrip('/')}/{name}" if configured else work_path(spark, name)
+def output_dir(spark: SparkSession, input_dir: str, name: str) -> str:
+    """Where jobs over ``input_dir`` store and find a table.
+
+    The folder lies below ``spark.corpforest.output.dir`` if that is set, else below the shared
+    checkpoint folder, and is named after the input folder, so every input has tables of its own.
+    """
+    base = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_root(spark).rstrip('/')}/tables"
+    source = input_dir.rstrip("/")
+    label = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return f"{base.rstrip('/')}/{label}/{name}"
 
 
 class Prepared:
@@ -245,7 +252,7 @@ def rebuild_and_report(spark: SparkSession, input_dir: str,
                        company_id: str | None = None) -> DataFrame:
     """Rebuild and store the enriched table, then report one company's group."""
     p = Prepared(spark, input_dir)
-    out = output_dir(spark, "enriched_store")
+    out = output_dir(spark, input_dir, "enriched_store")
     E.rebuild_enriched(p.relations, p.ownership, out)
     requested = (R.most_landed_owner(p.ownership) if company_id is None
                  else spark.createDataFrame([(company_id,)], "requested_id string"))
@@ -364,7 +371,7 @@ def apply_relation_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge the change feed into the relations and store the merged relations."""
     rel = S.read_relations(spark, input_dir)
     merged = C.apply_changes(rel, S.read_changes(spark, input_dir))
-    path = store.publish_parquet(merged, output_dir(spark, "relations"))
+    path = store.publish_parquet(merged, output_dir(spark, input_dir, "relations"))
     return spark.read.schema(S.RELATIONS_SCHEMA).parquet(path)
 
 
@@ -393,27 +400,32 @@ def refresh_enriched_after_changes(spark: SparkSession, input_dir: str) -> DataF
     """Rebuild and store the enriched table from the merged relations."""
     merged = _merged_relations(spark, input_dir)
     return E.rebuild_enriched(merged, S.read_ownership(spark, input_dir),
-                              output_dir(spark, "enriched_store"))
+                              output_dir(spark, input_dir, "enriched_store"))
 
 
 # --- delivered files -------------------------------------------------------------------
 
-def relations_csv_scan_strict(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Records of the well-formed delivered relations files."""
-    records, _ = D.strict_scan(S.read_delivery_lines(spark, input_dir), D.RELATIONS_PREFIX)
+def _strict_scan(spark: SparkSession, input_dir: str, prefix: str) -> DataFrame:
+    """Records of the well-formed files; each rejected file is stored with its first bad line."""
+    records, rejected = D.strict_scan(S.read_delivery_lines(spark, input_dir), prefix)
+    store.publish_parquet(rejected, output_dir(spark, input_dir, f"{prefix}rejected"))
     return records
 
 
+def relations_csv_scan_strict(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Records of the well-formed delivered relations files; stores the rejected files."""
+    return _strict_scan(spark, input_dir, D.RELATIONS_PREFIX)
+
+
 def ownership_csv_scan_strict(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Records of the well-formed delivered ownership files."""
-    records, _ = D.strict_scan(S.read_delivery_lines(spark, input_dir), D.OWNERSHIP_PREFIX)
-    return records
+    """Records of the well-formed delivered ownership files; stores the rejected files."""
+    return _strict_scan(spark, input_dir, D.OWNERSHIP_PREFIX)
 
 
 def delivery_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load every delivered file leniently; store records and quarantine; return the quarantine."""
     relations, ownership, quarantine = D.lenient_load(S.read_delivery_lines(spark, input_dir))
-    out = output_dir(spark, "delivery")
+    out = output_dir(spark, input_dir, "delivery")
     store.publish_parquet(relations, f"{out}/company_relations")
     store.publish_parquet(ownership, f"{out}/land_ownership")
     path = store.publish_parquet(quarantine, f"{out}/quarantine")
@@ -436,48 +448,40 @@ def attach_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
 def rebuild_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
     """Full rebuild: store and return the enriched table."""
     p = Prepared(spark, input_dir)
-    return E.rebuild_enriched(p.relations, p.ownership, output_dir(spark, "enriched_store"))
+    return E.rebuild_enriched(p.relations, p.ownership, output_dir(spark, input_dir, "enriched_store"))
 
 
 def serving_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store and return the per-company serving rows."""
     p = Prepared(spark, input_dir)
     rows = E.serving_rows(O.company_parcels(p.relations, p.counts), p.ordered)
-    path = store.publish_parquet(rows, output_dir(spark, "serving"))
+    path = store.publish_parquet(rows, output_dir(spark, input_dir, "serving"))
     return spark.read.parquet(path)
 
 
 def csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the enriched rows as headed CSV and read them back."""
     p = Prepared(spark, input_dir)
-    out = output_dir(spark, "enriched_store")
+    out = output_dir(spark, input_dir, "enriched_store")
     enriched = E.rebuild_enriched(p.relations, p.ownership, out)
     return E.export_csv(enriched, f"{out}/csv")
 
 
 def enriched_reload(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rebuild once, then read the stored enriched table back."""
-    p = Prepared(spark, input_dir)
-    out = output_dir(spark, "enriched_store")
-    E.rebuild_enriched(p.relations, p.ownership, out)
-    return E.read_enriched(spark, out)
+    """The enriched table that ``rebuild_enriched`` stored for this input; an error if it did not."""
+    return E.read_enriched(spark, output_dir(spark, input_dir, "enriched_store"))
 
 
 def lookup_report(spark: SparkSession, input_dir: str, company_id: str | None = None) -> DataFrame:
-    """Report of one company from the stored enriched table (stored first if needed)."""
-    p = Prepared(spark, input_dir)
-    out = output_dir(spark, "enriched_store")
-    if store.latest_version(spark, f"{out}/enriched") is None:
-        E.rebuild_enriched(p.relations, p.ownership, out)
-    requested = (R.most_landed_owner(p.ownership) if company_id is None
+    """Report of one company from the stored enriched table alone, without a rebuild.
+
+    Without ``company_id``, ownership is read to find the owner of the most land.
+    """
+    requested = (R.most_landed_owner(S.read_ownership(spark, input_dir)) if company_id is None
                  else spark.createDataFrame([(company_id,)], "requested_id string"))
-    return E.lookup_report(E.read_enriched(spark, out), requested)
+    return E.lookup_report(enriched_reload(spark, input_dir), requested)
 
 
 def stored_tree_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Links read back from the stored nested texts."""
-    p = Prepared(spark, input_dir)
-    out = output_dir(spark, "enriched_store")
-    if store.latest_version(spark, f"{out}/enriched") is None:
-        E.rebuild_enriched(p.relations, p.ownership, out)
-    return E.stored_tree_edges(E.read_enriched(spark, out))
+    return E.stored_tree_edges(enriched_reload(spark, input_dir))

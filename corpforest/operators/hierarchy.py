@@ -146,13 +146,19 @@ def group_members(index: DataFrame) -> DataFrame:
 
 
 def children_of(relations: DataFrame, requests: DataFrame) -> DataFrame:
-    """Direct subsidiaries of each requested company (exact id match)."""
+    """Direct subsidiaries of each requested company (exact id match).
+
+    NULL, '' and ids that are no company have none, whatever parent values say.
+    """
+    known = relations.where(F.col("company_id") != "").select(
+        F.col("company_id").alias("requested")).distinct()
     children = (relations.where(F.col("company_id").isNotNull() & F.col("parent").isNotNull())
                 .select(F.col("parent").alias("requested"), F.col("company_id").alias("child_id"))
                 .distinct())
     req = requests.where(F.col("company_id").isNotNull()).select(
         "request_id", F.col("company_id").alias("requested"))
-    return req.join(children, "requested").select("request_id", "child_id")
+    return req.join(known, "requested", "left_semi").join(children, "requested").select(
+        "request_id", "child_id")
 
 
 def child_lists(relations: DataFrame) -> DataFrame:

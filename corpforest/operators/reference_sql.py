@@ -84,7 +84,8 @@ WHERE company_id IS NOT NULL AND (parent IS NULL OR parent = '')
 CHILDREN_OF_SQL = r"""
 SELECT DISTINCT q.request_id, c.company_id AS child_id
 FROM report_requests q JOIN company_relations c ON c.parent = q.company_id
-WHERE q.company_id IS NOT NULL AND c.company_id IS NOT NULL
+WHERE q.company_id <> '' AND c.company_id IS NOT NULL
+  AND q.company_id IN (SELECT company_id FROM company_relations WHERE company_id IS NOT NULL)
 """
 
 CHILD_LISTS_SQL = r"""

@@ -17,6 +17,8 @@ def test_job_matches_reference_sql(spark, data_root, name, folder):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
+    if name in ("enriched_reload", "lookup_report", "stored_tree_edges"):
+        jobs.rebuild_enriched(spark, path)  # these read only what was stored
     got = rows_of(getattr(jobs, name)(spark, path).collect())
     expected = duckdb_rows(path, oracle_queries()[name])
     assert got == expected
