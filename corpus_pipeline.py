@@ -20,8 +20,9 @@ from corpforest.session import materialize
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules; null and empty texts don't."""
-    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("row"), "text"))
-    return judged.where("kept").select("row.*")
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")  # safe from clashing names
+    judged = judge_documents(docs.select(others, "text")).where("kept")
+    return judged.select("row.*", "text").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
