@@ -22,7 +22,7 @@ from corpforest.operators import ownership as O
 from corpforest.operators import quality as Q
 from corpforest.operators import reports as R
 from corpforest.plans import enriched as E
-from corpforest.session import checkpoint_root
+from corpforest.session import shared_folder
 from corpforest.sources import delivery as D
 from corpforest.sources import store
 from corpforest.sources import tables as S
@@ -33,10 +33,10 @@ OUTPUT_CONF = "spark.corpforest.output.dir"
 def output_dir(spark: SparkSession, input_dir: str, name: str) -> str:
     """Where jobs over ``input_dir`` store and find a table.
 
-    The folder lies below ``spark.corpforest.output.dir`` if that is set, else below the shared
-    checkpoint folder, and is named after the input folder, so every input has tables of its own.
+    The folder lies below ``spark.corpforest.output.dir`` if that is set, else below the folder
+    of ``spark.checkpoint.dir``, and is named after the input folder, so every input has tables of its own.
     """
-    base = spark.conf.get(OUTPUT_CONF, None) or f"{checkpoint_root(spark).rstrip('/')}/tables"
+    base = spark.conf.get(OUTPUT_CONF, None) or f"{shared_folder(spark)}/tables"
     source = input_dir.rstrip("/")
     label = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
     return f"{base.rstrip('/')}/{label}/{name}"
@@ -51,6 +51,24 @@ class Prepared:
         self._relations = relations
         self._cache: dict[str, DataFrame] = {}
 
+    def only(self, ids: DataFrame, groups: bool = True) -> Prepared:
+        """The same job for the companies of ``ids`` (column ``company_id``) alone.
+
+        With ``groups``, for all members of their groups.  Everything else is dropped before
+        anything is ordered, counted or put into words.
+        """
+        part = Prepared(self.spark, self.input_dir)
+        wanted = ids.select("company_id").distinct()
+        if groups:
+            roots = self.index.join(wanted, "company_id", "left_semi").select("root_id").distinct()
+            part._cache["index"] = self.index.join(roots, "root_id", "left_semi")
+            wanted = part.index.select("company_id").distinct()
+        part._cache["relations"] = self.relations.join(wanted, "company_id", "left_semi").select(
+            self.relations.columns)
+        part._cache["ownership"] = self.ownership.join(wanted, "company_id", "left_semi").select(
+            self.ownership.columns)
+        return part
+
     def _get(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -177,13 +195,14 @@ def member_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
 def subtree_nested(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nested text below each requested company."""
     p = Prepared(spark, input_dir)
-    return N.subtree_nested(p.linked, p.requests)
+    return N.subtree_nested(p.only(p.requests).linked, p.requests)
 
 
 def hierarchy_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nested group text for each requested company."""
     p = Prepared(spark, input_dir)
-    return R.hierarchy_lookup(p.index, p.nested, p.requests)
+    part = p.only(p.requests)
+    return R.hierarchy_lookup(part.index, part.nested, p.requests)
 
 
 # --- ownership and descriptions -------------------------------------------
@@ -217,7 +236,7 @@ def company_description(spark: SparkSession, input_dir: str) -> DataFrame:
 def description_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Descriptions of the requested companies."""
     p = Prepared(spark, input_dir)
-    return R.description_lookup(p.described, p.requests)
+    return R.description_lookup(p.only(p.requests, groups=False).described, p.requests)
 
 
 # --- reports -------------------------------------------------------------------
@@ -227,12 +246,37 @@ def tree_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return Prepared(spark, input_dir).report
 
 
+def _requested(p: Prepared, company_id: str | None) -> DataFrame:
+    """The company a report is about (``requested_id``): by default the owner with the most parcel rows."""
+    if company_id is None:
+        company_id = getattr(R.most_landed_owner(p.ownership).first(), "requested_id", None)
+    return p.spark.createDataFrame([(company_id,)], "requested_id string")
+
+
+def _company_report(p: Prepared, company_id: str | None) -> DataFrame:
+    requested = _requested(p, company_id)
+    part = p.only(requested.withColumnRenamed("requested_id", "company_id"))
+    return R.company_tree(part.report, part.index, requested)
+
+
 def company_tree(spark: SparkSession, input_dir: str, company_id: str | None = None) -> DataFrame:
     """Group report of one company; by default the owner with the most parcel rows."""
+    return _company_report(Prepared(spark, input_dir), company_id)
+
+
+def branch_report(spark: SparkSession, input_dir: str, company_id: str | None = None,
+                  from_root: bool = False, indent: int = 0) -> DataFrame:
+    """Report of one company and all below it, or with ``from_root`` of its whole group.
+
+    Every line gets ``indent`` extra branch marks; line numbers are those of the group's full report.
+    """
     p = Prepared(spark, input_dir)
-    requested = (R.most_landed_owner(p.ownership) if company_id is None
-                 else spark.createDataFrame([(company_id,)], "requested_id string"))
-    return R.company_tree(p.report, p.index, requested)
+    request = _requested(p, company_id).select(
+        F.lit(0).alias("request_id"), F.col("requested_id").alias("company_id"),
+        F.lit(from_root).alias("from_root"), F.lit(indent).alias("indent"))
+    answers = R.report_batch(p.only(request).lines, request)
+    return answers.join(request.select("request_id", F.col("company_id").alias("requested_id")), "request_id").select(
+        "requested_id", "root_id", "line_no", "company_id", "line")
 
 
 def report_batch(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -244,8 +288,7 @@ def report_batch(spark: SparkSession, input_dir: str) -> DataFrame:
 def request_outcomes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Status and line count of every report request."""
     p = Prepared(spark, input_dir)
-    answers = R.report_batch(p.lines, p.requests)
-    return R.request_outcomes(p.relations, p.index, answers, p.requests)
+    return R.request_outcomes(p.relations, p.index, p.requests)
 
 
 def rebuild_and_report(spark: SparkSession, input_dir: str,
@@ -254,9 +297,7 @@ def rebuild_and_report(spark: SparkSession, input_dir: str,
     p = Prepared(spark, input_dir)
     out = output_dir(spark, input_dir, "enriched_store")
     E.rebuild_enriched(p.relations, p.ownership, out)
-    requested = (R.most_landed_owner(p.ownership) if company_id is None
-                 else spark.createDataFrame([(company_id,)], "requested_id string"))
-    return R.company_tree(p.report, p.index, requested)
+    return _company_report(p, company_id)
 
 
 # --- analytics -----------------------------------------------------------------
@@ -267,6 +308,12 @@ def group_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return A.group_summary(p.index, p.ownership)
 
 
+def conglomerate_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Land of the largest group by the depth of the members that hold it."""
+    p = Prepared(spark, input_dir)
+    return A.conglomerate_exposure(p.index, p.ownership)
+
+
 def group_parcel_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Own and subtree parcel rows of every group position."""
     p = Prepared(spark, input_dir)

@@ -134,3 +134,26 @@ def approx_group_size_percentiles(index: DataFrame) -> DataFrame:
             .select(F.posexplode("v").alias("i", "size"))
             .select(F.element_at(pcts, F.col("i") + 1).cast("double").alias("percentile"),
                     F.col("size").cast("bigint").alias("group_size")))
+
+
+def conglomerate_exposure(index: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Members and distinct parcels of the largest group at each depth, and parcels held deeper still.
+
+    The largest group has the most distinct members; of equals, the least root id.  A company or
+    parcel found at two depths counts at both.
+    """
+    largest = (index.groupBy("root_id").agg(F.count_distinct("company_id").alias("n"))
+               .orderBy(F.desc("n"), "root_id").limit(1).select("root_id"))
+    members = index.join(F.broadcast(largest), "root_id", "left_semi").select(
+        "root_id", "company_id", "depth").distinct()
+    held = (ownership.where(F.col("land_id").isNotNull()).join(members, "company_id")
+            .select("land_id", "depth").distinct())
+    at = held.groupBy("depth").agg(F.count(F.lit(1)).alias("parcels"))
+    deepest = (held.groupBy("land_id").agg(F.max("depth").alias("depth"))
+               .groupBy("depth").agg(F.count(F.lit(1)).alias("deepest")))
+    depths = members.groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("members"))
+    # One row per depth is left, so the running sum is small whatever the group's size.
+    deeper = Window.partitionBy("root_id").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, -1)
+    return depths.join(at, "depth", "left").join(deepest, "depth", "left").select(
+        "root_id", "depth", "members", F.coalesce("parcels", F.lit(0)).alias("parcels"),
+        F.coalesce(F.sum("deepest").over(deeper), F.lit(0)).alias("parcels_deeper"))

@@ -78,23 +78,37 @@ def report_batch(lines: DataFrame, requests: DataFrame) -> DataFrame:
         branch_line("d", "is_leaf", "description").alias("line"))
 
 
-def request_outcomes(relations: DataFrame, index: DataFrame, answers: DataFrame,
-                     requests: DataFrame) -> DataFrame:
+def report_lengths(index: DataFrame, ids: DataFrame) -> DataFrame:
+    """``company_id, whole, below``: lines of the reports of each id, from the top and from itself.
+
+    Lines are counted from group sizes and paths; no report is made.
+    """
+    ids = ids.select("company_id").distinct()
+    sizes = index.groupBy("root_id").agg(F.count(F.lit(1)).alias("n"))
+    whole = (index.select("company_id", "root_id").distinct().join(ids, "company_id", "left_semi")
+             .join(sizes, "root_id").groupBy("company_id").agg(F.sum("n").alias("whole")))
+    below = (index.select(F.explode("path").alias("company_id")).groupBy("company_id")
+             .agg(F.count(F.lit(1)).alias("below")))
+    return whole.join(below, "company_id")
+
+
+def request_outcomes(relations: DataFrame, index: DataFrame, requests: DataFrame) -> DataFrame:
     """Status of every request ('missing', 'unknown', 'ungrouped', 'ok') and its line count."""
     known = (relations.where(F.col("company_id").isNotNull())
              .select("company_id").distinct().withColumn("_known", F.lit(True)))
     grouped = index.select("company_id").distinct().withColumn("_grouped", F.lit(True))
-    lines = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("_lines"))
+    lines = report_lengths(index, requests)
+    length = F.when(F.col("from_root"), F.col("whole")).otherwise(F.col("below"))
     status = (F.when(F.col("company_id").isNull() | (F.col("company_id") == ""), "missing")
               .when(F.col("_known").isNull(), "unknown")
               .when(F.col("_grouped").isNull(), "ungrouped")
               .otherwise("ok"))
-    return (requests.select("request_id", "company_id")
+    return (requests.select("request_id", "company_id", "from_root")
             .join(known, "company_id", "left")
             .join(grouped, "company_id", "left")
-            .join(lines, "request_id", "left")
+            .join(lines, "company_id", "left")
             .select("request_id", status.alias("status"),
-                    F.coalesce("_lines", F.lit(0)).cast("bigint").alias("lines")))
+                    F.coalesce(length, F.lit(0)).cast("bigint").alias("lines")))
 
 
 def description_lookup(described: DataFrame, requests: DataFrame) -> DataFrame:

@@ -9,25 +9,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder the cluster names.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, the same in every session.
 
-    The folder comes from ``spark.checkpoint.dir`` (or one already set on the
-    SparkContext).  Only a local session without that setting gets a folder
-    under the SQL warehouse directory; on a cluster, where such a folder might
-    be local to one machine, a missing setting is an error.
+    Only a local session without that setting gets a folder under the SQL
+    warehouse directory; on a cluster, where such a folder might be local to
+    one machine, a missing setting is an error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_corpforest_checkpoints"
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_corpforest_checkpoints"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """This session's own checkpoint folder: the one already set, or one below the shared folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_folder(spark))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -49,6 +49,7 @@ def test_company_tree_and_lookup(spark, scratch_dir):
     tree = jobs.company_tree(spark, folder, company_id="D").orderBy("line_no").collect()
     assert [r.line for r in tree] == GROUP_A_REPORT
     assert jobs.company_tree(spark, folder, company_id="X").count() == 0
+    jobs.rebuild_enriched(spark, folder)
     looked = jobs.lookup_report(spark, folder, company_id="D").orderBy("line_no").collect()
     assert [(r.root_id, r.line_no, r.company_id, r.line) for r in looked] == [
         (r.root_id, r.line_no, r.company_id, r.line) for r in tree]
@@ -59,6 +60,7 @@ def test_subtree_nested_and_edges(spark, scratch_dir):
     nested = {r.request_id: r.hierarchical_structure
               for r in jobs.subtree_nested(spark, folder).collect()}
     assert nested[2] == "{'B': {'C10': {'D': None}, 'C2': None}}"
+    jobs.rebuild_enriched(spark, folder)
     edges = {tuple(r) for r in jobs.stored_tree_edges(spark, folder).collect()}
     assert edges == {("A", "A", "B", 1), ("A", "A", "B-1", 1), ("A", "B", "C10", 2),
                      ("A", "B", "C2", 2), ("A", "C10", "D", 3)}
