@@ -338,6 +338,18 @@ def cross_group_shared_parcels(spark: SparkSession, input_dir: str) -> DataFrame
     return A.cross_group_shared_parcels(p.index, p.ownership)
 
 
+def group_control_chain(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Chains of owners of every parcel, from the controlling top company down to the direct owner."""
+    p = Prepared(spark, input_dir)
+    return A.group_control_chain(p.ordered, p.ownership)
+
+
+def group_land_movements(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups that gain or lose parcels through the change feed."""
+    p = Prepared(spark, input_dir)
+    return A.group_land_movements(p.index, H.hierarchy_index(_merged_relations(spark, input_dir)), p.ownership)
+
+
 def depth_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group positions and companies per depth."""
     return A.depth_histogram(Prepared(spark, input_dir).index)
@@ -427,6 +439,11 @@ def relations_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
     return C.relations_as_of(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir))
 
 
+def relation_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every name and parent of each company with the period in which they held."""
+    return C.relation_history(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir))
+
+
 def _merged_relations(spark: SparkSession, input_dir: str) -> DataFrame:
     return apply_relation_changes(spark, input_dir)
 
@@ -484,6 +501,26 @@ def delivery_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return D.file_report(S.read_delivery_lines(spark, input_dir))
 
 
+def delivery_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Merge the accepted delivered files into both inputs and store the enriched table anew.
+
+    The merged inputs and the files not accepted are stored too.  Each run starts from the given
+    inputs and all delivered files, so a rerun merges no file twice.
+    """
+    lines = S.read_delivery_lines(spark, input_dir)
+    out = output_dir(spark, input_dir, "delivery_refresh")
+    report = spark.read.parquet(store.publish_parquet(D.file_report(lines), f"{out}/files"))
+    store.publish_parquet(report.where("not accepted"), f"{out}/not_accepted")
+    accepted = report.where("accepted").select("file_name")
+    companies, parcels = (D.strict_scan(lines, prefix)[0].join(accepted, "file_name", "left_semi")
+                          for prefix in (D.RELATIONS_PREFIX, D.OWNERSHIP_PREFIX))
+    merged = C.merge_deliveries(S.read_relations(spark, input_dir), S.read_ownership(spark, input_dir),
+                                companies, parcels)
+    relations, ownership = (spark.read.parquet(store.publish_parquet(table, f"{out}/{name}"))
+                            for table, name in zip(merged, (S.RELATIONS, S.OWNERSHIP)))
+    return E.rebuild_enriched(relations, ownership, output_dir(spark, input_dir, "enriched_store"))
+
+
 # --- enriched table ---------------------------------------------------------------------
 
 def attach_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -498,6 +535,32 @@ def rebuild_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
     return E.rebuild_enriched(p.relations, p.ownership, output_dir(spark, input_dir, "enriched_store"))
 
 
+def rebuild_with_mended_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild with parent and owner ids corrected that miss a company only by case or outer blanks.
+
+    Every corrected value is stored with its source and replacement.
+    """
+    p = Prepared(spark, input_dir)
+    fixes = spark.read.parquet(store.publish_parquet(
+        Q.id_corrections(p.relations, p.ownership), output_dir(spark, input_dir, "id_corrections")))
+    return E.rebuild_enriched(Q.with_corrections(p.relations, "parent", fixes, "parent"),
+                              Q.with_corrections(p.ownership, "company_id", fixes, "owner"),
+                              output_dir(spark, input_dir, "enriched_store"))
+
+
+def rebuild_from_csv(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rebuild from headed CSV inputs and write the enriched table as headed CSV.
+
+    ``input_dir`` holds ``company_relations.csv`` and ``land_ownership.csv``, each a file or a folder
+    of files.  An empty field is NULL, quoted or not.  A record with too few or too many fields
+    is an error.
+    """
+    relations = S.read_csv_input(spark, input_dir, S.RELATIONS, S.RELATIONS_SCHEMA)
+    ownership = S.read_csv_input(spark, input_dir, S.OWNERSHIP, S.OWNERSHIP_SCHEMA)
+    out = output_dir(spark, input_dir, "enriched_store")
+    return E.export_csv(E.rebuild_enriched(relations, ownership, out), f"{out}/csv")
+
+
 def serving_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store and return the per-company serving rows."""
     p = Prepared(spark, input_dir)
@@ -506,6 +569,19 @@ def serving_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stale_serving_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Companies whose stored serving rows differ from those after the change feed.
+
+    Reads the table that ``serving_table`` stored and leaves it as it is.  When it and the newest input
+    file were written, and whether it is the older one, is stored as ``serving_age``.
+    """
+    stored = store.read_latest_parquet(spark, output_dir(spark, input_dir, "serving"))
+    store.publish_parquet(store.compare_age(stored, [S.read_table(spark, input_dir, name) for name in (
+        S.RELATIONS, S.OWNERSHIP, S.CHANGES)]), output_dir(spark, input_dir, "serving_age"))
+    p = Prepared(spark, input_dir, _merged_relations(spark, input_dir))
+    return E.serving_differences(stored, E.serving_rows(O.company_parcels(p.relations, p.counts), p.ordered))
+
+
 def csv_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write the enriched rows as headed CSV and read them back."""
     p = Prepared(spark, input_dir)

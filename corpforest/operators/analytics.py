@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from corpforest.operators.hierarchy import group_members, leaf_flags
 from corpforest.operators.ownership import parcel_counts
 
-# Relative standard deviation of the per-group distinct-parcel sketch.
-SKETCH_RSD = 0.025
+# Registers (as a power of two) of the distinct-parcel sketches: a standard error of about 1.6 %.
+SKETCH_LOG_REGISTERS = 12
 # Percentiles of group sizes reported by approx_group_size_percentiles.
 SIZE_PERCENTILES = [0.5, 0.9, 0.99, 1.0]
 
@@ -111,17 +111,16 @@ def depth_histogram(index: DataFrame) -> DataFrame:
 
 
 def approx_distinct_parcels_per_group(index: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Per group, a HyperLogLog++ estimate of the distinct parcels its members hold.
+    """Per group, a HyperLogLog estimate of the distinct parcels its members hold.
 
-    The sketch merges map-side, so neither a hot group nor a hot owner is
-    gathered in one task; groups without land get exactly 0.
+    Every owner's parcels become one small sketch, map-side first, and only sketches
+    meet the groups; parcel ids are never shuffled.  Groups without land get exactly 0.
     """
-    roots = index.select("root_id").distinct()
-    estimates = (group_members(index).join(owned_parcels(ownership), "company_id")
-                 .groupBy("root_id")
-                 .agg(F.approx_count_distinct("land_id", SKETCH_RSD).alias("approx_parcels")))
-    return (roots.join(estimates, "root_id", "left")
-            .select("root_id", F.coalesce("approx_parcels", F.lit(0)).cast("bigint")
+    owned = (ownership.where(F.col("company_id").isNotNull() & F.col("land_id").isNotNull())
+             .groupBy("company_id").agg(F.hll_sketch_agg("land_id", SKETCH_LOG_REGISTERS).alias("sketch")))
+    return (group_members(index).join(owned, "company_id", "left")
+            .groupBy("root_id").agg(F.hll_union_agg("sketch").alias("sketch"))
+            .select("root_id", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint")
                     .alias("approx_parcels")))
 
 
@@ -157,3 +156,35 @@ def conglomerate_exposure(index: DataFrame, ownership: DataFrame) -> DataFrame:
     return depths.join(at, "depth", "left").join(deepest, "depth", "left").select(
         "root_id", "depth", "members", F.coalesce("parcels", F.lit(0)).alias("parcels"),
         F.coalesce(F.sum("deepest").over(deeper), F.lit(0)).alias("parcels_deeper"))
+
+
+def group_land_movements(before_index: DataFrame, after_index: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Groups whose distinct parcels differ between two hierarchy indexes, with gains and losses.
+
+    Only groups with other members than before can differ, so only their parcels are looked up.
+    """
+    def members(index: DataFrame, was: int) -> DataFrame:
+        return group_members(index).select("root_id", "company_id", F.lit(was).alias("was"), F.lit(1 - was).alias("is"))
+
+    sides = members(before_index, 1).unionByName(members(after_index, 0)).groupBy("root_id", "company_id").agg(
+        F.max("was").alias("was"), F.max("is").alias("is"))
+    changed = sides.where("was != is").select("root_id").distinct()
+    held = (sides.join(changed, "root_id", "left_semi").join(owned_parcels(ownership), "company_id")
+            .groupBy("root_id", "land_id").agg(F.max("was").alias("was"), F.max("is").alias("is")))
+    return held.groupBy("root_id").agg(
+        F.sum("was").alias("parcels_before"), F.sum("is").alias("parcels_after"),
+        F.count(F.when(F.col("is") > F.col("was"), 1)).alias("gained"),
+        F.count(F.when(F.col("is") < F.col("was"), 1)).alias("lost")).where("gained + lost > 0")
+
+
+def group_control_chain(ordered: DataFrame, ownership: DataFrame) -> DataFrame:
+    """For each parcel and owner, every company from the controlling top company down to the owner.
+
+    ``ordered`` is the index with ``line_no``, which tells two paths to one owner apart.
+    """
+    paths = ordered.select("root_id", F.col("line_no").alias("owner_line_no"), F.col("company_id").alias("owner_id"),
+                           "path")
+    owned = owned_parcels(ownership).withColumnRenamed("company_id", "owner_id")
+    return owned.join(paths, "owner_id").select(
+        "land_id", "root_id", "owner_line_no", "owner_id", F.posexplode("path").alias("level", "company_id")).select(
+        "land_id", "root_id", "owner_line_no", "level", "owner_id", "company_id")

@@ -223,11 +223,11 @@ def reaches_any(links: DataFrame, flagged: DataFrame, powers: list[DataFrame]) -
 
 
 def missing_parent_companies(relations: DataFrame) -> DataFrame:
-    """Companies with a parent that is not NULL, not '' and equals no company id."""
+    """Companies with a parent that equals no company id and is more than spaces."""
     ids = relations.where(F.col("company_id").isNotNull()).select(
         F.col("company_id").alias("parent")).distinct()
     return (relations.where(F.col("company_id").isNotNull() & F.col("parent").isNotNull()
-                            & (F.col("parent") != ""))
+                            & (F.trim("parent") != ""))
             .select("company_id", "parent").distinct()
             .join(ids, "parent", "left_anti"))
 
@@ -236,7 +236,7 @@ def unreachable_companies(relations: DataFrame, index: DataFrame) -> DataFrame:
     """Companies in no group, with the reason: 'cycle', 'missing_parent' or 'blank_parent'.
 
     The reason looks at the company and everything above it: a loop wins over
-    a parent that names no company; otherwise the chain ends at a blank parent.
+    a parent that names no company; otherwise the chain ends at a parent of spaces only.
     """
     companies = relations.where(F.col("company_id").isNotNull()).select(
         F.col("company_id").alias("node")).distinct()

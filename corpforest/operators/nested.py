@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpforest.functions.text import with_python_literal
 from corpforest.operators.hierarchy import INDEX_COLUMNS
 from corpforest.plans.ordering import ordered_concat
+from corpforest.plans.spread import join_group_texts
 
 
 def with_next_depth(ordered: DataFrame) -> DataFrame:
@@ -73,5 +74,5 @@ def subtree_nested(linked: DataFrame, requests: DataFrame) -> DataFrame:
 
 def member_hierarchy(members: DataFrame, nested: DataFrame) -> DataFrame:
     """Every group member with its whole group's text (quadratic by definition)."""
-    return members.join(nested, "root_id").select("company_id", "root_id",
-                                                  "hierarchical_structure")
+    return join_group_texts(members, nested, "root_id", "hierarchical_structure").select(
+        "company_id", "root_id", "hierarchical_structure")

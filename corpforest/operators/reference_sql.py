@@ -274,6 +274,12 @@ SELECT land_id, count(DISTINCT unit) AS units, list_sort(list(DISTINCT company_i
 FROM units GROUP BY land_id HAVING count(DISTINCT unit) >= 2
 """
 
+GROUP_CONTROL_CHAIN_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + _MEMBER_LAND + r"""
+SELECT op.land_id, lo.root_id, lo.line_no AS owner_line_no, CAST(k - 1 AS INTEGER) AS level,
+       lo.company_id AS owner_id, lo.path[k] AS company_id
+FROM op JOIN lo ON lo.company_id = op.company_id, unnest(generate_series(1, len(lo.path))) AS t(k)
+"""
+
 DEPTH_HISTOGRAM_SQL = "WITH RECURSIVE" + INDEX_CTES + r"""
 SELECT depth, count(*) AS nodes, count(DISTINCT company_id) AS companies FROM ix GROUP BY depth
 """
@@ -366,6 +372,31 @@ HIERARCHY_AFTER_CHANGES_SQL = "WITH RECURSIVE" + _WINNERS.format(where="") + ","
                        "FROM merged WHERE company_id IS NOT NULL") + \
     "SELECT root_id, company_id, depth, path FROM ix"
 
+GROUP_LAND_MOVEMENTS_SQL = r"""
+WITH before AS (SELECT DISTINCT i.root_id, o.land_id FROM (""" + HIERARCHY_INDEX_SQL + r""") i
+                JOIN land_ownership o ON o.company_id = i.company_id WHERE o.land_id IS NOT NULL),
+after AS (SELECT DISTINCT i.root_id, o.land_id FROM (""" + HIERARCHY_AFTER_CHANGES_SQL + r""") i
+          JOIN land_ownership o ON o.company_id = i.company_id WHERE o.land_id IS NOT NULL)
+SELECT coalesce(b.root_id, a.root_id) AS root_id, count(b.land_id) AS parcels_before,
+       count(a.land_id) AS parcels_after, count(*) FILTER (WHERE b.land_id IS NULL) AS gained,
+       count(*) FILTER (WHERE a.land_id IS NULL) AS lost
+FROM before b FULL JOIN after a ON a.root_id = b.root_id AND a.land_id = b.land_id
+GROUP BY 1 HAVING count(*) > least(count(a.land_id), count(b.land_id))
+"""
+
+RELATION_HISTORY_SQL = r"""
+WITH ch AS (SELECT company_id, changed_at, lower(op) AS op, name, parent
+            FROM (SELECT *, row_number() OVER (PARTITION BY company_id, changed_at
+                                               ORDER BY change_id DESC) AS k
+                  FROM relation_changes) WHERE k = 1),
+nx AS (SELECT *, lead(changed_at) OVER (PARTITION BY company_id ORDER BY changed_at) AS valid_to FROM ch)
+SELECT r.company_id, r.name, r.parent, CAST(NULL AS TIMESTAMPTZ) AS valid_from, f.valid_to
+FROM (SELECT DISTINCT company_id, name, parent FROM company_relations) r
+LEFT JOIN (SELECT company_id, min(changed_at) AS valid_to FROM ch GROUP BY company_id) f
+  ON f.company_id = r.company_id
+UNION ALL SELECT company_id, name, parent, changed_at, valid_to FROM nx WHERE op = 'upsert'
+"""
+
 # --- enriched table ---------------------------------------------------------------
 
 _ENRICHED_SELECT = r"""
@@ -388,12 +419,59 @@ REFRESH_ENRICHED_AFTER_CHANGES_SQL = "WITH RECURSIVE" + _WINNERS.format(where=""
 SELECT company_id, name, description, hierarchical_structure FROM att
 """
 
-SERVING_TABLE_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + DESCRIPTION_CTES + r"""
+# Ids that miss one company only by case or outer blanks are replaced in both inputs.
+_MENDED = r"""
+ids AS (SELECT DISTINCT company_id, upper(regexp_replace(company_id, '^\s+|\s+$', '', 'g')) AS key
+        FROM company_relations WHERE company_id IS NOT NULL),
+sole AS (SELECT key, min(company_id) AS replacement FROM ids WHERE key <> '' GROUP BY key HAVING count(*) = 1),
+fix AS (SELECT v.value, sole.replacement
+        FROM (SELECT parent AS value FROM company_relations UNION SELECT company_id FROM land_ownership) v
+        JOIN sole ON sole.key = upper(regexp_replace(v.value, '^\s+|\s+$', '', 'g'))
+        WHERE v.value NOT IN (SELECT company_id FROM ids)),
+used_relations AS (SELECT r.company_id, r.name, coalesce(f.replacement, r.parent) AS parent
+                   FROM company_relations r LEFT JOIN fix f ON f.value = r.parent),
+used_ownership AS (SELECT o.land_id, coalesce(f.replacement, o.company_id) AS company_id
+                   FROM land_ownership o LEFT JOIN fix f ON f.value = o.company_id)
+"""
+
+# CSV inputs have no empty texts, only NULL.
+_WITHOUT_EMPTY = r"""
+used_relations AS (SELECT nullif(company_id, '') AS company_id, nullif(name, '') AS name,
+                          nullif(parent, '') AS parent FROM company_relations),
+used_ownership AS (SELECT nullif(land_id, '') AS land_id, nullif(company_id, '') AS company_id
+                   FROM land_ownership)
+"""
+
+_ENRICHED_FROM_USED = "," + (INDEX_CTES + "," + DESCRIPTION_CTES).replace(
+    "company_relations", "used_relations").replace("land_ownership", "used_ownership") + "," + \
+    NESTED_CTES + ", att AS (" + _ENRICHED_SELECT + r""")
+SELECT company_id, name, description, hierarchical_structure FROM att
+"""
+
+REBUILD_WITH_MENDED_IDS_SQL = "WITH RECURSIVE" + _MENDED + _ENRICHED_FROM_USED
+
+REBUILD_FROM_CSV_SQL = "WITH RECURSIVE" + _WITHOUT_EMPTY + _ENRICHED_FROM_USED
+
+_SERVING_SELECT = r"""
 SELECT cd.company_id, cd.name, cd.parent, cd.parcel_count, cd.description,
        lo.root_id, lo.depth, lo.path, lo.is_leaf, lo.line_no
 FROM cd LEFT JOIN lo ON lo.company_id = cd.company_id
 """
 
+SERVING_TABLE_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + DESCRIPTION_CTES + _SERVING_SELECT
+
+STALE_SERVING_CHECK_SQL = "WITH stored AS (" + SERVING_TABLE_SQL + "), newest AS (WITH RECURSIVE" + \
+    _WINNERS.format(where="") + "," + (INDEX_CTES + "," + DESCRIPTION_CTES).replace(
+        "company_relations", "merged") + _SERVING_SELECT + r"""),
+differing AS ((SELECT * FROM stored EXCEPT SELECT * FROM newest)
+              UNION ALL (SELECT * FROM newest EXCEPT SELECT * FROM stored))
+SELECT DISTINCT company_id,
+       CASE WHEN company_id NOT IN (SELECT company_id FROM stored WHERE company_id IS NOT NULL) THEN 'added'
+            WHEN company_id NOT IN (SELECT company_id FROM newest WHERE company_id IS NOT NULL) THEN 'removed'
+            ELSE 'changed' END AS status
+FROM differing WHERE company_id IS NOT NULL
+"""
+
 STORED_TREE_EDGES_SQL = "WITH RECURSIVE" + INDEX_CTES + r"""
 SELECT DISTINCT root_id, path[len(path) - 1] AS parent_id, company_id, depth
 FROM ix WHERE depth >= 1
@@ -437,7 +515,7 @@ ids AS (SELECT DISTINCT company_id FROM company_relations WHERE company_id IS NO
 un AS (SELECT company_id FROM ids WHERE company_id NOT IN (SELECT company_id FROM ix)),
 loop AS (SELECT DISTINCT v FROM reach WHERE v = u),
 missing AS (SELECT DISTINCT company_id FROM company_relations
-            WHERE company_id IS NOT NULL AND parent IS NOT NULL AND parent <> ''
+            WHERE company_id IS NOT NULL AND parent IS NOT NULL AND trim(parent, ' ') <> ''
               AND parent NOT IN (SELECT company_id FROM ids)),
 above AS (SELECT un.company_id, un.company_id AS a FROM un
           UNION SELECT un.company_id, r.u FROM un JOIN reach r ON r.v = un.company_id)

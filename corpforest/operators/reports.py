@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpforest.functions.text import branch_line
+from corpforest.plans.spread import join_group_texts
+
+#: Reports of whole groups are joined in pieces of so many lines.
+PIECE_LINES = 1024
 
 
 def tree_lines(ordered: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -60,10 +64,13 @@ def report_batch(lines: DataFrame, requests: DataFrame) -> DataFrame:
     req = requests.where(F.col("company_id").isNotNull()).select(
         "request_id", F.col("company_id").alias("requested"), "from_root",
         F.coalesce(F.col("indent"), F.lit(0)).alias("indent"))
-    # from_root: all lines of each group holding the company.
+    # from_root: all lines of each group holding the company, in pieces so that a large group
+    # asked for many times is answered by many tasks.
     holders = lines.select(F.col("company_id").alias("requested"), "root_id").distinct()
-    whole = (req.where(F.col("from_root")).join(holders, "requested")
-             .join(lines, "root_id")
+    piece = F.floor((F.col("line_no") - 1) / PIECE_LINES).alias("piece")
+    pieces = lines.select("root_id", piece).distinct()
+    whole = (req.where(F.col("from_root")).join(holders, "requested").join(pieces, "root_id")
+             .join(lines.select("*", piece), ["root_id", "piece"])
              .select("request_id", "root_id", "line_no", "company_id",
                      (F.col("depth") + F.col("indent")).alias("d"), "is_leaf", "description"))
     # subtree: lines whose path holds the company, depth counted from it.
@@ -121,5 +128,5 @@ def description_lookup(described: DataFrame, requests: DataFrame) -> DataFrame:
 def hierarchy_lookup(index: DataFrame, nested: DataFrame, requests: DataFrame) -> DataFrame:
     """The nested text of every group holding each requested company."""
     req = requests.where(F.col("company_id").isNotNull()).select("request_id", "company_id")
-    return (groups_of(index, req, "company_id").join(nested, "root_id")
+    return (join_group_texts(groups_of(index, req, "company_id"), nested, "root_id", "hierarchical_structure")
             .select("request_id", "root_id", "hierarchical_structure"))

@@ -40,6 +40,8 @@ def oracle_queries() -> dict[str, str]:
         "top_landholding_groups": Q.TOP_LANDHOLDING_GROUPS_SQL,
         "parcel_controlling_groups": Q.PARCEL_CONTROLLING_GROUPS_SQL,
         "cross_group_shared_parcels": Q.CROSS_GROUP_SHARED_PARCELS_SQL,
+        "group_control_chain": Q.GROUP_CONTROL_CHAIN_SQL,
+        "group_land_movements": Q.GROUP_LAND_MOVEMENTS_SQL,
         "depth_histogram": Q.DEPTH_HISTOGRAM_SQL,
         "orphan_companies": Q.ORPHAN_COMPANIES_SQL,
         "conflicting_company_rows": Q.CONFLICTING_COMPANY_ROWS_SQL,
@@ -49,6 +51,7 @@ def oracle_queries() -> dict[str, str]:
         "id_variants": Q.ID_VARIANTS_SQL,
         "apply_relation_changes": Q.APPLY_RELATION_CHANGES_SQL,
         "relations_as_of": Q.RELATIONS_AS_OF_SQL,
+        "relation_history": Q.RELATION_HISTORY_SQL,
         "relation_changes_stream": Q.RELATION_CHANGES_STREAM_SQL,
         "change_counts_by_day_stream": Q.CHANGE_COUNTS_BY_DAY_STREAM_SQL,
         "hierarchy_after_changes": Q.HIERARCHY_AFTER_CHANGES_SQL,
@@ -57,6 +60,9 @@ def oracle_queries() -> dict[str, str]:
         "enriched_reload": Q.REBUILD_ENRICHED_SQL,
         "csv_export": Q.REBUILD_ENRICHED_SQL,
         "refresh_enriched_after_changes": Q.REFRESH_ENRICHED_AFTER_CHANGES_SQL,
+        "rebuild_with_mended_ids": Q.REBUILD_WITH_MENDED_IDS_SQL,
+        "rebuild_from_csv": Q.REBUILD_FROM_CSV_SQL,
+        "stale_serving_check": Q.STALE_SERVING_CHECK_SQL,
         "serving_table": Q.SERVING_TABLE_SQL,
         "stored_tree_edges": Q.STORED_TREE_EDGES_SQL,
         "weak_components": Q.WEAK_COMPONENTS_SQL,

@@ -18,6 +18,7 @@ from corpforest.functions.text import branch_line, company_description
 from corpforest.operators import hierarchy as H
 from corpforest.operators import nested as N
 from corpforest.operators import ownership as O
+from corpforest.plans.spread import join_group_texts
 from corpforest.sources import store
 from corpforest.sources.tables import ENRICHED_SCHEMA
 
@@ -39,8 +40,8 @@ class Built:
 def attach_hierarchy(described: DataFrame, index: DataFrame, nested: DataFrame) -> DataFrame:
     """Every described company with the nested text of each group holding it (or NULL)."""
     members = H.group_members(index)
-    return (described.join(members, "company_id", "left")
-            .join(nested, "root_id", "left")
+    return (join_group_texts(described.join(members, "company_id", "left"), nested, "root_id",
+                             "hierarchical_structure", "left")
             .select("company_id", "name", "description", "root_id", "hierarchical_structure"))
 
 
@@ -54,6 +55,18 @@ def serving_rows(parcels: DataFrame, ordered: DataFrame) -> DataFrame:
         "root_id", "depth", "path", "is_leaf", "line_no")
 
 
+def serving_differences(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """``company_id, status``: companies whose serving rows were 'added', 'removed' or 'changed'."""
+    rows = stored.withColumn("stored", F.lit(1)).withColumn("newest", F.lit(0)).unionByName(
+        newest.withColumn("stored", F.lit(0)).withColumn("newest", F.lit(1)))
+    sides = rows.where(F.col("company_id").isNotNull()).groupBy(*stored.columns).agg(
+        F.max("stored").alias("stored"), F.max("newest").alias("newest"))
+    status = F.when(F.max("stored") == 0, "added").when(F.max("newest") == 0, "removed").otherwise("changed")
+    return (sides.groupBy("company_id")
+            .agg(status.alias("status"), F.max(F.col("stored") != F.col("newest")).alias("differs"))
+            .where("differs").select("company_id", "status"))
+
+
 def build(relations: DataFrame, ownership: DataFrame) -> Built:
     """Compute (without storing) the enriched and serving rows."""
     index = H.hierarchy_index(relations)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,8 +113,10 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         for f in schema.fields])
 
 
-def read_latest_csv(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    path = latest_version(spark, table_dir)
-    if path is None:
-        raise FileNotFoundError(f"no complete version of the table in {table_dir}")
-    return read_csv_folder(spark, path, schema)
+def compare_age(stored: DataFrame, inputs: list[DataFrame]) -> DataFrame:
+    """One row: when a stored table and the newest of its inputs were written, and whether it is older."""
+    written = F.col("_metadata.file_modification_time")
+    times = [stored.agg(F.min(written).alias("stored_at"))] + [t.agg(F.max(written).alias("inputs_at")) for t in inputs]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), times)
+    return rows.agg(F.max("stored_at").alias("stored_at"), F.max("inputs_at").alias("inputs_at")).withColumn(
+        "is_older", F.col("stored_at") < F.col("inputs_at"))

@@ -9,8 +9,12 @@ report them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpforest.session import materialize
+from corpforest.sources.store import read_csv_folder
+
 RELATIONS_SCHEMA = T.StructType([
     T.StructField("company_id", T.StringType()),
     T.StructField("name", T.StringType()),
@@ -71,22 +75,19 @@ def read_delivery_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, DELIVERY_LINES)
 
 
-def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType,
-                    **options: str) -> DataFrame:
-    """Read headed CSV with a fixed schema, failing on any malformed row.
+def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV with a fixed all-text schema, failing on any record of another length.
 
-    Columns bind by position.  Extra reader options (``enforceSchema``,
-    ``escape`` ...) pass through.  As with any Spark CSV scan, a short row is
-    only detected when the columns it lacks are actually read.
+    Columns bind by position and an empty field is NULL, quoted or not.  All columns are read and
+    stored at once: a scan of fewer columns would not notice records that lack the others.
     """
-    reader = (spark.read.schema(schema)
-              .option("header", "true")
-              .option("mode", "FAILFAST")
-              .option("multiLine", "true")
-              .option("escape", '"'))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.csv(path)
+    rows = materialize(read_csv_folder(spark, path, schema), "csv_input")
+    return rows.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in rows.columns])
+
+
+def read_csv_input(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """One CSV input of a folder, a file or a folder of files."""
+    return read_csv_strict(spark, f"{base_dir.rstrip('/')}/{name}.csv", schema)
 
 
 def project_inputs(relations: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small hand-built inputs with known answers (invented company data)."""
 
+from corpforest.sources.store import CSV_WRITE_OPTIONS
+
 COMPANIES = [
     ("A", "Alder Group", None),      # top company
     ("B-1", "Birch Annex", "A"),     # sorts after the whole subtree of B
@@ -61,3 +63,10 @@ def write_inputs(spark, folder, companies=None, ownership=None, requests=None):
             "request_id bigint, company_id string, from_root boolean, indent int, "
             "requested_at timestamp").write.parquet(f"{folder}/report_requests.parquet")
     return folder
+
+
+def write_csv_inputs(spark, source, folder):
+    """Both inputs of ``source`` as headed CSV files in ``folder``."""
+    for name in ("company_relations", "land_ownership"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.options(**CSV_WRITE_OPTIONS).csv(f"{folder}/{name}.csv")
+    return folder

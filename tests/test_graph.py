@@ -86,4 +86,4 @@ def test_unreachable_reasons(spark):
     got = {r.company_id: r.reason
            for r in G.unreachable_companies(rel, H.hierarchy_index(rel)).collect()}
     assert got == {"O": "missing_parent", "P": "missing_parent", "X": "cycle", "Y": "cycle",
-                   "Z": "cycle", "W": "missing_parent", "V": "missing_parent", "S": "cycle"}
+                   "Z": "cycle", "W": "blank_parent", "V": "blank_parent", "S": "cycle"}
