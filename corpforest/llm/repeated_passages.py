@@ -1,16 +1,16 @@
-"""Long passages that occur more than once in a corpus, found with a sparse suffix array.
-
-Only suffixes that begin at minimiser positions are kept: a word position whose 8-word hash
-is the least within some run of ``SPACING`` positions.  The choice depends on the words
-alone, so a passage of ``MIN_WORDS`` words has the same anchors wherever it occurs, the first
-within ``SPACING`` words and with ``SHARED`` words of the passage to its right.
-
-1. Anchors are counted by a fingerprint of their next ``SHARED`` words; those that occur once
-   are done.  A bit table of fixed size tells the second scan which anchors may matter.
-2. The remaining suffixes are sorted over the whole cluster, carrying just enough context on both
-   sides.  The range sort also splits a passage that a third of the corpus holds.
-3. Neighbours in that order are compared and extended left and right word by word; matches of at
-   least ``MIN_WORDS`` words count, and the spans of a document are merged.
+"""Long passages that occur more than once in a corpus, found by their windows of ``MIN_WORDS`` words.
+
+A passage counts from ``MIN_WORDS`` words on, so it is repeated exactly where all its windows of that
+length are.  Only windows around repeated anchors are looked at: word positions whose 8-word hash is
+the least within some run of ``SPACING`` positions.  The choice depends on the words alone, so every
+occurrence of a window has the same anchor within its first ``SPACING`` words, with ``SHARED``
+words of the window to its right.
+
+1. Anchors are counted by a fingerprint of their next ``SHARED`` words.  A bit table of fixed size
+   tells the later scans which of them may be repeated.
+2. Windows around those anchors are counted, and the least document that holds each is noted.
+3. Every occurrence of a repeated window is told whether it stays, and the words of a document's
+   windows are merged into spans.
 """
 
 from __future__ import annotations
@@ -30,13 +30,6 @@ MIN_WORDS = 50
 ANCHOR_WORDS = 8
 SPACING = 24
 SHARED = MIN_WORDS - SPACING + 1
-#: Words of context on each side that decide whether a match reaches ``MIN_WORDS``.
-CONTEXT = MIN_WORDS - SHARED
-#: Passages with more occurrences may be spread over several tasks.
-COMMON = 10_000
-#: Suffixes are compared with so many on either side: the longest match to the right is the next
-#: one's, but another may reach further left.
-NEIGHBOURS = 4
 
 
 def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -50,20 +43,13 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
 
 
 def anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions of anchors with ``SHARED`` words left in their text, and their fingerprints.
-
-    Where one word repeats over and over, every ``SPACING``-th of the equal positions is one.
-    """
+    """Word positions of anchors with ``SHARED`` words left in their text, and their fingerprints."""
     keys = ngrams(words.hash, ANCHOR_WORDS)
     if len(keys) < 2 * SPACING:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     least = _sliding(keys, SPACING, np.minimum)
     reach = np.concatenate([np.zeros(SPACING - 1, np.uint64), least, np.zeros(SPACING - 1, np.uint64)])
-    chosen = _sliding(reach, SPACING, np.maximum) == keys
-    place = np.arange(len(keys))
-    run = np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), place, 0))
-    chosen &= (place - run) % SPACING == 0
-    at = np.nonzero(chosen)[0]
+    at = np.nonzero(_sliding(reach, SPACING, np.maximum) == keys)[0]
     text_end = words.first[np.searchsorted(words.first, at, "right")]
     at = at[at + SHARED <= text_end]
     return at, ngrams(words.hash, SHARED)[at]
@@ -75,132 +61,89 @@ def _padded(texts: pa.Array) -> Words:
     return split_words(pa.concat_arrays([texts, pa.array([filler], texts.type)]), SPACE_SEPARATED)
 
 
-def _binary_rows(values: np.ndarray) -> pa.Array:
-    """A binary column with one entry for each row of a matrix."""
-    width = values.shape[1] * values.itemsize
-    offsets = np.arange(len(values) + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(pa.binary(), len(values), [
-        None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(np.ascontiguousarray(values).tobytes())])
-
-
 def _repeated_fingerprints(docs: DataFrame) -> DataFrame:
-    """``fingerprint, first, n``: repeated fingerprints with their first place and how often they occur."""
+    """``fingerprint`` of all anchors that occur more than once."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = _padded(part.column("text"))
                 at, prints = anchors(words)
-                doc = np.searchsorted(words.first, at, "right") - 1
-                inside = doc < part.num_rows
-                at, prints, doc = at[inside], prints[inside], doc[inside]
-                yield pa.record_batch([pa.array(prints.view(np.int64)), part.column("key").take(pa.array(doc)),
-                                       pa.array((at - words.first[doc]).astype(np.int32))],
-                                      ["fingerprint", "key", "position"])
+                prints, n = np.unique(prints[at < words.first[part.num_rows]], return_counts=True)
+                yield pa.record_batch([pa.array(prints.view(np.int64)), pa.array(n)], ["fingerprint", "n"])
 
-    found = docs.select("key", "text").mapInArrow(scan, "fingerprint bigint, key bigint, position int")
-    place = F.struct("key", "position")
-    return found.groupBy("fingerprint").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = docs.select("text").mapInArrow(scan, "fingerprint bigint, n bigint")
+    return found.groupBy("fingerprint").agg(F.sum("n").alias("n")).where("n > 1").select("fingerprint")
 
 
-def _suffixes(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """Anchors whose fingerprint may be repeated, with the words around them."""
+def candidate_windows(words: Words, n_texts: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, text and hash of the windows in the first ``n_texts`` texts that have an anchor the table may hold."""
+    at, prints = anchors(words)
+    at = at[may_hold(table, prints)]
+    total = len(words.hash)
+    near = np.zeros(total + 1, dtype=np.int64)
+    np.add.at(near, np.maximum(at - SPACING + 1, 0), 1)
+    np.add.at(near, at + 1, -1)
+    begin = np.nonzero(np.cumsum(near)[:words.first[n_texts]])[0]
+    text = np.searchsorted(words.first, begin, "right") - 1
+    whole = begin + MIN_WORDS <= words.first[text + 1]
+    begin, text = begin[whole], text[whole]
+    return begin, text, ngrams(words.hash, MIN_WORDS)[begin]
+
+
+def _windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """``window, key, position, earliest``: windows that may be repeated.
+
+    ``earliest`` is where the same window begins for the first time in the document.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, reach = shared.value, np.arange(CONTEXT)
         for batch in batches:
             for part in slices(batch, "text"):
                 words = _padded(part.column("text"))
-                at, prints = anchors(words)
-                doc = np.searchsorted(words.first, at, "right") - 1
-                held = may_hold(bits, prints) & (doc < part.num_rows)
-                at, prints, doc = at[held], prints[held], doc[held]
-                short = (words.hash >> np.uint64(48)).astype(">u2") | np.uint16(1)  # 0 stands for no word
-                right, left = at[:, None] + SHARED + reach, at[:, None] - 1 - reach
-                after = np.where(right < words.first[doc + 1][:, None], short[np.minimum(right, len(short) - 1)], 0)
-                before = np.where(left >= words.first[doc][:, None], short[np.maximum(left, 0)], 0)
+                begin, text, window = candidate_windows(words, part.num_rows, shared.value)
+                order = np.lexsort((window, text))  # stable, so equal windows of a text stay in order
+                begin, text, window = begin[order], text[order], window[order]
+                new = np.ones(len(begin), dtype=bool)
+                new[1:] = (window[1:] != window[:-1]) | (text[1:] != text[:-1])
+                position = begin - words.first[text]
+                earliest = position[new][np.cumsum(new) - 1]
                 yield pa.record_batch([
-                    pa.array(prints.view(np.int64)), _binary_rows(after.astype(">u2")),
-                    _binary_rows(before.astype(">u2")), part.column("key").take(pa.array(doc)),
-                    part.column("id").take(pa.array(doc)), pa.array((at - words.first[doc]).astype(np.int32))],
-                    ["fingerprint", "after", "before", "key", "id", "position"])
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(scan, f"fingerprint bigint, after binary, before binary, key bigint, id {id_type}, "
-                                 "position int")
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words two rows of context share; missing words end the match."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), a.shape[1], np.argmin(same, axis=1))
+                    pa.array(window.view(np.int64)), part.column("key").take(pa.array(text)),
+                    pa.array(position.astype(np.int32)), pa.array(earliest.astype(np.int32))],
+                    ["window", "key", "position", "earliest"])
 
+    return docs.select("key", "text").mapInArrow(scan, "window bigint, key bigint, position int, earliest int")
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), ">u2").reshape(len(column), CONTEXT)
 
+def merge_windows(begin: np.ndarray, stay: np.ndarray) -> list[tuple[int, int, bool]]:
+    """Spans ``(start, end, stays)`` of the words in a text's repeated windows.
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every suffix the words it shares with its nearest ``NEIGHBOURS`` in sorted order, on either side.
-
-    ``long`` tells whether a match reaches ``MIN_WORDS``; only then do further words count.  The
-    last suffixes of a batch are seen again with the next one.
+    The first ``stay`` words of each window need not be cut for it; a word stays if no window cuts it.
     """
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches(max_chunksize=None)
-        if not rows:
-            continue
-        rows = rows[0]
-        held = [rows.slice(max(0, rows.num_rows - NEIGHBOURS))]
-        prints, position = rows.column("fingerprint").to_numpy(), rows.column("position").to_numpy()
-        after, before = _matrix(rows.column("after")), _matrix(rows.column("before"))
-        best = np.zeros((2, 2, rows.num_rows), dtype=np.int32)  # short and long; words to the left and right
-        for step in range(1, min(NEIGHBOURS, rows.num_rows - 1) + 1):
-            one = np.nonzero(prints[step:] == prints[:-step])[0]
-            right = SHARED + _common(after[one], after[one + step])
-            left = _common(before[one], before[one + step])
-            long = left + right >= MIN_WORDS
-            for kind, some in enumerate((~long, long)):
-                for side in (one[some], one[some] + step):
-                    for best_words, words in zip(best[kind], (left[some], right[some])):
-                        best_words[side] = np.maximum(best_words[side], words)
-        long = best[1, 1] > 0
-        left, right = np.where(long, best[1], best[0])
-        met = pa.array(right > 0)
-        yield pa.RecordBatch.from_arrays(
-            [c.filter(met) for c in (rows.column("key"), rows.column("id"), pa.array(position - left),
-                                     pa.array(position + right), pa.array(long), rows.column("is_first"))],
-            ["key", "id", "start", "end", "long", "is_first"])
-
-
-def merge_matches(matches: list[tuple[int, int, bool]]) -> list[tuple[int, int]]:
-    """Spans of overlapping matches ``(start, end, long)``; a short match only extends a long one."""
-    spans: list[list] = []
-    for start, end, long in sorted(matches):
-        if spans and start < spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], end)
-            if long and not spans[-1][2]:
-                spans[-1][2] = True
-        else:
-            spans.append([start, end, long])
-    return [(a, b) for a, b, long in spans if long]
+    low = int(begin.min())
+    held, cut = np.zeros((2, int(begin.max()) - low + MIN_WORDS + 1), dtype=np.int64)
+    for change, start in ((held, begin), (cut, begin + stay)):
+        np.add.at(change, start - low, 1)
+        np.add.at(change, begin - low + MIN_WORDS, -1)
+    state = (np.cumsum(held) > 0).astype(np.int8) + (np.cumsum(cut) > 0)  # 0 outside, 1 stays, 2 goes
+    edges = np.concatenate([[0], np.nonzero(np.diff(state))[0] + 1])
+    return [(a + low, b + low, kind == 1)
+            for a, b, kind in zip(edges.tolist(), edges[1:].tolist(), state[edges].tolist()) if kind]
 
 
 def _merge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at, starts, ends, first = [], [], [], []
-        for i, matches in enumerate(batch.column("matches").to_pylist()):
-            for is_first in (False, True):
-                own = [(m["start"], m["end"], m["long"]) for m in matches if m["is_first"] == is_first]
-                for a, b in merge_matches(own):
-                    at.append(i)
-                    starts.append(a)
-                    ends.append(b)
-                    first.append(is_first)
-        own = batch.select(["key", "id"]).take(pa.array(at, pa.int64()))
-        yield pa.RecordBatch.from_arrays([*own.columns, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()),
-                                          pa.array(first, pa.bool_())], ["key", "id", "start", "end", "is_first"])
+        at, spans = [], []
+        for i, places in enumerate(batch.column("places")):
+            begin, stay = np.divmod(places.values.to_numpy(), MIN_WORDS + 1)
+            own = merge_windows(begin, stay)
+            at += [i] * len(own)
+            spans += own
+        start, end, first = zip(*spans) if spans else ((), (), ())
+        yield pa.record_batch([batch.column("key").take(pa.array(at, pa.int64())), pa.array(start, pa.int32()),
+                               pa.array(end, pa.int32()), pa.array(first, pa.bool_())],
+                              ["key", "start", "end", "is_first"])
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -209,29 +152,36 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _spans(docs: DataFrame) -> DataFrame:
-    prints = materialize(_repeated_fingerprints(docs), "repeated_fingerprints")
-    found = _suffixes(docs, bit_table(prints, "fingerprint")).join(prints, "fingerprint")
-    common = F.col("n") > COMMON
-    ordered = found.withColumn("is_first", F.struct("key", "position") == F.col("first")).repartitionByRange(
-        "fingerprint", *(F.when(common, F.col(c)) for c in ("after", "before", "key"))).sortWithinPartitions(
-        "fingerprint", "after", "before", "key", "position")
-    id_type = docs.schema["id"].dataType.simpleString()
-    matches = ordered.drop("first", "n").mapInArrow(
-        _compare_neighbours, f"key bigint, id {id_type}, start int, end int, long boolean, is_first boolean")
-    gathered = matches.groupBy("key").agg(F.first("id").alias("id"), F.collect_set(
-        F.struct("start", "end", "long", "is_first")).alias("matches"))
-    return gathered.mapInArrow(_merge_rows, f"key bigint, id {id_type}, start int, end int, is_first boolean")
+    """``key, start, end, is_first``.
+
+    The least document keeps a window where it has it first.  Each word that is cut is thus held by a
+    lesser place, and the least of all places of a word is never cut.
+    """
+    windows = _windows(docs, bit_table(_repeated_fingerprints(docs), "fingerprint"))
+    again = F.col("position") > F.col("earliest")
+    repeated = materialize(
+        windows.groupBy("window").agg(F.min("key").alias("keeper"), F.max("key").alias("last"), F.max(again).alias("again"))
+        .where("keeper != last or again").select("window", "keeper"), "repeated_windows")
+    # Where a window overlaps its own first place, as in a word said over and over, the overlap stays.
+    overlap = F.greatest(F.col("earliest") + MIN_WORDS - F.col("position"), F.lit(0))
+    stay = F.when(F.col("key") == F.col("keeper"), overlap).otherwise(0)
+    places = windows.join(repeated, "window").select(
+        "key", (F.col("position").cast("bigint") * (MIN_WORDS + 1) + stay).alias("place"))
+    return places.groupBy("key").agg(F.collect_set("place").alias("places")).mapInArrow(
+        _merge_rows, "key bigint, start int, end int, is_first boolean")
 
 
 def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, start, end, is_first``: word spans (end exclusive) that occur elsewhere in the corpus too.
 
     Words are split at white space and A-Z is lower-cased.  A passage of ``MIN_WORDS`` words or
-    more is found wherever it occurs, also twice in one document; ``is_first`` marks the place that
-    keeps it when the others are cut.  Rows with equal id and text count as one document.  Texts that
+    more is found wherever it occurs, also twice in one document; ``is_first`` marks the words that
+    stay when the others are cut.  Rows with equal id and text count as one document.  Texts that
     are null, empty or shorter have no passages.
     """
-    return _spans(_keyed(docs, id_col, text_col)).drop("key").withColumnRenamed("id", id_col)
+    keyed = _keyed(docs, id_col, text_col)
+    ids = keyed.select("key", "id").dropDuplicates(["key"])
+    return _spans(keyed).join(ids, "key").select(F.col("id").alias(id_col), "start", "end", "is_first")
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -201,6 +201,36 @@ def test_repeated_passages_are_found_and_cut(docs, empty, rows):
     assert not find_repeated_passages(empty).collect() and not cut_repeated_passages(empty).collect()
 
 
+def repeated_words(texts):
+    """Brute force over all windows of 50 words."""
+    places = defaultdict(list)
+    for i, text in texts.items():
+        words = lower(text).split()
+        for k in range(len(words) - 49):
+            places[tuple(words[k:k + 50])].append((i, k))
+    found = defaultdict(set)
+    for own in places.values():
+        for i, k in own if len(own) > 1 else ():
+            found[i].update(range(k, k + 50))
+    return found
+
+
+def test_passages_around_a_common_one_equal_brute_force(spark):
+    common, texts = prose(20, 45), {}
+    for pair in range(30):
+        for side in range(2):
+            seed = 1000 + 2 * pair + side
+            texts[seed] = " ".join([prose(seed, 20), prose(100 + pair, 10), common, prose(5000 + seed, 30)])
+    texts |= {i: " ".join([prose(i, 20), common, prose(5000 + i, 30)]) for i in range(2000, 2300)}
+    texts |= {1: "ab " * 45 + prose(21, 20), 2: prose(22, 9) + " ab" * 70 + " " + prose(21, 20), 3: "x y z " * 40}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = defaultdict(set)
+    for r in find_repeated_passages(docs).collect():
+        assert not found[r.doc_id] & set(range(r.start, r.end))
+        found[r.doc_id].update(range(r.start, r.end))
+    assert found == repeated_words(texts)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Good prose, shouted and decorated junk, and insults made of two invented words."""
