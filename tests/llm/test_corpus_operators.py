@@ -231,6 +231,22 @@ def test_passages_around_a_common_one_equal_brute_force(spark):
     assert found == repeated_words(texts)
 
 
+def test_cut_passages_keep_every_word_somewhere(spark):
+    texts = {}
+    for k in range(0, 60, 3):
+        passage = prose(300 + k, 90).split()
+        part = passage[30:60] if k % 2 else passage[20:75]  # the second is itself a repeated passage
+        texts |= {k + j: " ".join([prose(400 + k + j, 20), *own, prose(500 + k + j, 20)])
+                  for j, own in enumerate((passage, passage, part))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cut = {r.doc_id: r.text.split() for r in cut_repeated_passages(docs).collect()}
+    for k in range(0, 60, 3):
+        left = Counter(w for j in range(3) for w in cut[k + j])
+        passage = prose(300 + k, 90).split()
+        assert set(passage) <= set(left)
+        assert all(set(prose(s + k + j, 20).split()) <= set(cut[k + j]) for j in range(3) for s in (400, 500))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Good prose, shouted and decorated junk, and insults made of two invented words."""
@@ -276,6 +292,9 @@ def test_main_text(spark, empty):
     assert not html_text.extract_main_text(pages.limit(0)).collect()
 
 
+STORY = ["A plain headline", "The first part of the story has some words.", "The second part ends it."]
+
+
 def test_best_run_equals_brute_force():
     rng = random.Random(3)
     for _ in range(200):
