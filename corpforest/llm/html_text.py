@@ -33,18 +33,24 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
 ASIDE = frozenset({"nav", "footer", "aside", "form", "head", "menu", "button", "dialog", *RAW})
-#: Words in class, id or role that tell the same of any element.
+#: Elements that never enclose the main text either, however many words they hold.
+ASIDE_ALWAYS = frozenset({"nav", "footer", "head", "menu", "button"})
+#: Class names, ids and roles that tell the same of any element.
 ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo promoted related "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that may stand beside those in one name: ``related-posts`` is an aside, ``has-sidebar`` is not.
+ASIDE_FILLERS = frozenset("area bar block bottom box btn button buttons container form icons inline inner items left links "
+                          "list menu post posts right section site slot text thread top unit wrapper".split())
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 _markup = re.compile(
     r"<!--(?P<comment>.*?)(?:-->|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?>\"[^\"]*\"|'[^']*'|[^'\">]|['\"])*?)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.S)
 _raw_end = {name: re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I) for name in RAW}
-_names = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_names = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 @dataclass
@@ -55,6 +61,9 @@ class Section:
     key: str
     content: bool
     aside: bool
+    link: bool = False
+    outer: Section | None = None
+    words: int = 0
 
 
 @dataclass
@@ -67,29 +76,69 @@ class Token:
     content: bool
     aside: bool
     breaks: bool
+    link: bool = False
+
+
+def _names_aside(name: str) -> bool:
+    parts = set(re.findall(r"[a-z]+", name))
+    return bool(parts & ASIDE_NAMES) and parts <= ASIDE_NAMES | ASIDE_FILLERS
 
 
 def _open(tag: str, rest: str, outer: Section) -> Section:
-    named = {w for m in _names.finditer(rest) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+    values = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _names.finditer(rest)]
+    named = {w for _, value in values for w in re.findall(r"[a-z]+", value)}
+    # The id of a heading or paragraph is a link target made of its text.
+    telling = [v for kind, v in values if kind != "id" or not (tag == "p" or tag in HEADINGS)]
     # A page header is no main text; the header of an article is.
-    aside = tag in ASIDE or (tag == "header" and not outer.content) or bool(named & ASIDE_NAMES and tag != "body")
+    aside = tag in ASIDE or (tag == "header" and not outer.content) or (
+        tag != "body" and any(_names_aside(name) for value in telling for name in value.split()))
     plain = tag in INLINE or tag in ("p", "li", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "tr", "td", "th")
     key = outer.key if plain and not named else ".".join([tag, *sorted(named)[:3]])
-    return Section(tag, key, outer.content or tag in CONTENT, outer.aside or aside)
+    return Section(tag, key, outer.content or tag in CONTENT, aside, (outer.link or tag == "a") and tag not in HEADINGS, outer)
+
+
+def _settle_asides(sections: list[Section]) -> None:
+    """Make everything in an aside one too, unless that encloses the main text.
+
+    That is the longest ``<article>`` and ``<main>``.  On a page without any that has hardly a word
+    outside asides, it is what holds most words.
+    """
+    plain, dropped, around = 0, set(), set()
+    for s in sections:
+        if s.aside or id(s.outer) in dropped:
+            dropped.add(id(s))
+        else:
+            plain += s.words
+    for s in reversed(sections[1:]):
+        if s.tag not in ASIDE_ALWAYS:
+            s.outer.words += s.words
+    for tag in CONTENT:
+        marked = [s for s in sections if s.tag == tag and s.words and not (tag == "article" and s.aside)]
+        s = max(marked, key=lambda s: s.words, default=None)
+        while s:
+            around.add(id(s))
+            s = s.outer
+    if not around and 5 * plain < sections[0].words:
+        around = {id(s) for s in sections if 2 * s.words > sections[0].words and s.tag not in ASIDE_ALWAYS}
+    for s in sections[1:]:
+        s.aside = s.outer.aside or (s.aside and id(s) not in around)
 
 
 def tokenize(page: str) -> list[Token]:
     """Words and tags of a page in order.  Unclosed elements end with the element around them."""
     sections, out, at = [Section("", "page", False, False)], [], 0
+    opened, places = sections[:], []
 
     def text(raw: str) -> None:
         if raw:
             s, decoded = sections[-1], html.unescape(raw)
-            out.append(Token(s.key, len(decoded.split()), decoded, s.content, s.aside, False))
+            out.append(Token(s.key, len(decoded.split()), decoded, s.content, False, False, s.link))
+            places.append(s)
+            s.words += out[-1].words
 
     def mark(name: str, content: bool) -> None:
-        s = sections[-1]
-        out.append(Token(f"<{name}>", 0, " " if name == "br" else "", content, s.aside, name.strip("/") not in INLINE))
+        out.append(Token(f"<{name}>", 0, " " if name == "br" else "", content, False, name.strip("/") not in INLINE))
+        places.append(sections[-1])
 
     while match := _markup.search(page, at):
         text(page[at:match.start()])
@@ -106,12 +155,16 @@ def tokenize(page: str) -> list[Token]:
             at = end.end() if end else len(page)
         else:
             outside = sections[-1].content
-            if name == "p" and sections[-1].tag == "p":
+            if (name, sections[-1].tag) in (("p", "p"), ("body", "head")):
                 sections.pop()
             if name not in VOID:
                 sections.append(_open(name, match["rest"], sections[-1]))
+                opened.append(sections[-1])
             mark(name, outside)
     text(page[at:])
+    _settle_asides(opened)
+    for token, section in zip(out, places):
+        token.aside = section.aside
     return out
 
 

@@ -295,6 +295,18 @@ def test_main_text(spark, empty):
 STORY = ["A plain headline", "The first part of the story has some words.", "The second part ends it."]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='page has-sidebar'><article>{}</article></div>", "<main class='with-sidebar'>{}</main>",
+    "<form id='aspnetForm'><article>{}</article></form>", "<div class='sidebar'><article>{}</article></div>",
+    "<form>{}</form>", "<div class='widget'>{}</div>"])
+def test_names_around_main_text_do_not_drop_it(around):
+    inner = "<h2 id='related-work'>{}</h2><p id='search'>{}</p><div class='related-posts'>More</div><p>{}</p>".format(*STORY)
+    page = "<body><nav>Home</nav>" + around.format(inner) + "<div class='comments'><article>Nice</article></div></body>"
+    if "<article>{}" not in around and "<main" not in around:
+        page = page.replace("<article>Nice</article>", "Nice")
+    assert html_text.main_text(page, html_text.Weights({})) == "\n".join(STORY)
+
+
 def test_best_run_equals_brute_force():
     rng = random.Random(3)
     for _ in range(200):
