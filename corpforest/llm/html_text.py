@@ -2,7 +2,8 @@
 
 A page is a sequence of words and tags.  Words score by the section they stand in, tags cost by their
 name; both weights are log-odds counted on labelled pages, those that mark their main text with
-``<article>`` or ``<main>``.  One linear scan finds the contiguous run with the greatest sum.  From that
+``<article>`` or ``<main>``, and hold for such pages.  On all others every word counts but those of
+blocks that are mostly links.  One linear scan finds the contiguous run with the greatest sum.  From that
 run, sections that are never main text (scripts, forms, adverts, comments, ...) are left out.
 """
 
@@ -183,6 +184,19 @@ class Weights:
         return min(self.known.get(token.key, -0.5), -0.01) if token.key[0] == "<" else 0.0
 
 
+def unmarked_scores(tokens: list[Token]) -> list[float]:
+    """Scores for a page that does not mark its main text: words count unless most of their block is links."""
+    scores, begin = [0.0] * len(tokens), 0
+    for end in range(1, len(tokens) + 1):
+        if end == len(tokens) or tokens[end].breaks:
+            own = [i for i in range(begin, end) if tokens[i].words and not tokens[i].aside]
+            if 2 * sum(tokens[i].words for i in own if tokens[i].link) <= sum(tokens[i].words for i in own):
+                for i in own:
+                    scores[i] = float(tokens[i].words)
+            begin = end
+    return scores
+
+
 def best_run(scores: list[float]) -> tuple[int, int]:
     """Begin and end of the contiguous run with the greatest positive sum; the first of equals."""
     best, run, begin, found = 0.0, 0.0, 0, (0, 0)
@@ -198,7 +212,8 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: Weights) -> str:
     """Blocks of the best run, one a line, with white space inside a block turned into one space."""
     tokens = tokenize(page or "")
-    begin, end = best_run([weights.score(t) for t in tokens])
+    marked = any(t.words and t.content and not t.aside for t in tokens)
+    begin, end = best_run([weights.score(t) for t in tokens] if marked else unmarked_scores(tokens))
     blocks, block = [], []
     for token in tokens[begin:end]:
         if token.breaks:

@@ -295,6 +295,18 @@ def test_main_text(spark, empty):
 STORY = ["A plain headline", "The first part of the story has some words.", "The second part ends it."]
 
 
+def test_main_text_without_article_or_main(spark):
+    advert = "<div class='ad'>" + "Buy ten of these now, they are very cheap. " * 5 + "</div>"
+    parts = "<h1>{}</h1>\n<p>{}</p>\n".format(*STORY) + advert + "\n<p>{}</p>\n".format(STORY[2])
+    nav = "<div><a href='/'>Home</a> <a href='/b'>All the other pages</a></div>\n"
+    marked = "<body>\n<div class='wrap'>Menu of the day</div>\n<div>Top</div>\n<article><p>Text of it.</p></article>\n</body>"
+    bodies = [f"<body>\n{nav}{parts}{nav}</body>", f"<body>\n<div>\n{parts}</div>\n</body>",
+              f"<body>\n<div class='wrap'>\n{parts}</div>\n</body>"]
+    pages = spark.createDataFrame([*enumerate(bodies), *((i, marked) for i in range(10, 40))], "page_id long, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(3)] == ["\n".join(STORY)] * 3 and got[10] == "Text of it."
+
+
 @pytest.mark.parametrize("around", [
     "<div class='page has-sidebar'><article>{}</article></div>", "<main class='with-sidebar'>{}</main>",
     "<form id='aspnetForm'><article>{}</article></form>", "<div class='sidebar'><article>{}</article></div>",
