@@ -97,8 +97,8 @@ def signatures(features: np.ndarray, band: int, k: int) -> tuple[np.ndarray, int
         content = mix(content + size + mix(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32)))
         full = size > 0
         empty = int((~full).sum())
-        if empty > spare:  # too few partitions with features for the guarantee: empty ones count too
-            full[:], empty = True, 0
+        if empty > spare:  # too few partitions with features for the guarantee: empty ones count too,
+            full[:], empty = True, spare  # but a similar set may have just ``spare`` and leave them out
         if not paired:
             return content[full], spare + 1 - empty
         pairs = np.array(list(combinations(range(parts), 2)))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from corpforest.llm import html_text
 from corpforest.llm.benchmark_overlap import covered_words, find_benchmark_passages
 from corpforest.llm.best_fit_packing import best_fit_decreasing, pack_matrices
-from corpforest.llm.jaccard_join import keep_one_of_each_group, similar_groups
+from corpforest.llm.jaccard_join import SizeBands, keep_one_of_each_group, signatures, similar_groups
 from corpforest.llm.labelled import fold
 from corpforest.llm.line_quality import score_line_quality
 from corpforest.llm.ordered_packing import pack_in_order, unpadded_lengths
@@ -26,6 +26,7 @@ from corpforest.llm.quality_rules import RULES, judge_documents
 from corpforest.llm.repeated_passages import cut_repeated_passages, find_repeated_passages
 from corpforest.llm.token_counts import count_tokens
 from corpforest.llm.toxicity import score_toxicity
+from corpforest.llm.words import mix
 
 SCHEMA = "doc_id long, text string, size string, row string, key string"
 SPACES = r"[^\x20\x09-\x0D]+"
@@ -185,6 +186,21 @@ def test_similar_groups_equal_brute_force(docs, empty, rows):
     assert not similar_groups(empty).collect() and not keep_one_of_each_group(empty).collect()
 
 
+def test_similar_sets_share_enough_signatures():
+    rng, bands = np.random.default_rng(5), SizeBands(85)
+    for small in (7, 8, 12, 20, 40, 60):
+        band = bands.band(small + 1)
+        k = bands.differences(band)
+        for filled in range(1, 12):  # sets whose features lie in few of the partitions
+            pool = rng.integers(1, 2**63, 4000).astype(np.uint64)
+            for parts in range(k + 2, k + 12):
+                pick = pool[mix(pool + np.uint64(band)) % np.uint64(parts) < filled][:small]
+                for extra in pool[-20:]:
+                    pair = [signatures(np.unique(s), band, k) for s in (pick, np.append(pick, extra))]
+                    shared = len(np.intersect1d(pair[0][0], pair[1][0]))
+                    assert len(pick) < small or shared >= max(least for _, least in pair)
+
+
 def test_repeated_passages_are_found_and_cut(docs, empty, rows):
     found = defaultdict(set)
     for r in find_repeated_passages(docs).collect():
