@@ -246,6 +246,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     return result.drop("row").withColumnRenamed("id", id_col)
 
 
+def count_item_words(text: str) -> Column:
+    """Number of words in a text column, split as for matching."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def covered_words(spans: str) -> Column:
     """How many words lie in at least one of the ranges of an array column."""
     start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("upto"))

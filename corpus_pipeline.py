@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpforest.llm.benchmark_overlap import find_benchmark_passages
+from corpforest.llm.benchmark_overlap import WINDOW_WORDS, count_item_words, find_benchmark_passages
 from corpforest.llm.jaccard_join import keep_one_of_each_group
 from corpforest.llm.ordered_packing import pack_in_order
 from corpforest.llm.quality_rules import judge_documents
@@ -39,8 +39,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no run of ten words with a benchmark item."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    """Documents that share no run of ten words with a benchmark item.
+
+    Shorter items, such as the answer "yes", stand in clean documents too and drop none.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(count_item_words("text") >= WINDOW_WORDS)
     found = find_benchmark_passages(docs, benchmark).where("size(spans) > 0").select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 

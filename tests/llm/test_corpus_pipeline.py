@@ -19,7 +19,8 @@ def test_stages_keep_clean_documents_only(spark, scratch_dir):
     docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in texts.items()],
                                  "doc_id long, text string, kept string, source string, n_chars long")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    short = texts[10].split()[5]  # an item of one word that stands in a clean document
+    spark.createDataFrame([(1, item), (2, short)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     left = [{1, 2, 3, 7, 8, 9, 10}, {1, 7, 8, 9, 10}, {1, 7, 8, 9, 10}, {1, 8, 9, 10}]
     for (_, stage), expected in zip(corpus_pipeline.STAGES, left):
         columns = docs.columns
