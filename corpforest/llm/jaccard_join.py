@@ -190,8 +190,9 @@ def _families(signed: DataFrame) -> DataFrame:
                         .select("node", "set_key", "size", "band", "peers"), "signed_nodes")
     near = alive.select(F.col("node").alias("a"), "band", F.explode("peers").alias("peer")).select(
         "a", F.xxhash64("peer", "band").alias("b"))
-    # The first of a group may be done itself; it still connects the others.
-    edges = near.unionByName(members.join(alive.select("node"), "node", "left_semi").join(firsts, "signature").select(
+    # The first of a group and the peer of a live set may be done themselves; they still connect the others.
+    linked = alive.select("node").unionByName(near.select(F.col("b").alias("node")))
+    edges = near.unionByName(members.join(linked, "node", "left_semi").join(firsts, "signature").select(
         F.col("node").alias("a"), F.col("first").alias("b")))
     labels = connected_labels(edges.where("a != b").distinct())
     return alive.select("node", "set_key", "size").distinct().join(labels, "node").select(

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from corpforest.llm import html_text
 from corpforest.llm.benchmark_overlap import covered_words, find_benchmark_passages
 from corpforest.llm.best_fit_packing import best_fit_decreasing, pack_matrices
-from corpforest.llm.jaccard_join import SizeBands, keep_one_of_each_group, signatures, similar_groups
+from corpforest.llm.jaccard_join import SizeBands, _families, keep_one_of_each_group, signatures, similar_groups
 from corpforest.llm.labelled import fold
 from corpforest.llm.line_quality import score_line_quality
 from corpforest.llm.ordered_packing import pack_in_order, unpadded_lengths
@@ -201,6 +201,17 @@ def test_similar_sets_share_enough_signatures():
                     assert len(pick) < small or shared >= max(least for _, least in pair)
 
 
+def test_finished_peer_still_connects_a_family(spark):
+    node = {r.key: r.node for r in spark.range(1, 4).select(F.col("id").alias("key"), F.xxhash64("id", F.lit(1)).alias("node"))
+            .collect()}
+    first, done, live = sorted(node, key=node.get)
+    rows = [(first, 9, [(1, [77], [], 0)]), (done, 9, [(1, [77], [], 5)]), (live, 9, [(1, [], [done], 0)])]
+    signed = spark.createDataFrame(rows, "set_key long, size long, nodes array<struct<band:int,signatures:array<bigint>,"
+                                         "peers:array<bigint>,missing:int>>")
+    families = {r.set_key: r.family for r in _families(signed).collect()}
+    assert families[first] == families[live]
+
+
 def test_repeated_passages_are_found_and_cut(docs, empty, rows):
     found = defaultdict(set)
     for r in find_repeated_passages(docs).collect():
