@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corpforest.llm.benchmark_overlap import covered_words, find_benchmark_passages
 from corpforest.llm.best_fit_packing import pack_matrices
+from corpforest.llm.fill_in_middle import fill_in_middle, restore_text
 from corpforest.llm.html_text import extract_main_text
 from corpforest.llm.jaccard_join import similar_groups
 from corpforest.llm.labelled import fold
@@ -14,6 +15,7 @@ from corpforest.llm.line_quality import score_line_quality
 from corpforest.llm.ordered_packing import pack_in_order
 from corpforest.llm.quality_rules import judge_documents
 from corpforest.llm.repeated_passages import find_repeated_passages
+from corpforest.llm.secret_scan import NOVEL, PATTERNS, find_secrets
 from corpforest.llm.token_counts import count_tokens
 from corpforest.llm.toxicity import score_toxicity
 
@@ -91,3 +93,24 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, input_dir, "pages").select("page_id", "url", "html")).withColumn(
         "n_chars", F.char_length("text").cast("bigint"))
+
+
+def middle_examples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with digests of its new and restored text."""
+    made = fill_in_middle(_table(spark, input_dir, "documents"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Passwords, tokens and keys in every document, as ``kind:start:end``, with counts by pattern."""
+    found = find_secrets(_table(spark, input_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != NOVEL)), 256).alias(
+        "base_sha256"), listed(F.col("secrets")).alias("spans"))
