@@ -45,12 +45,15 @@ AROUND = 400
 NOVELTY = 0.5
 LEVEL = 3
 DICTIONARY_IDENTIFIERS = 8_192
+#: Names in fewer than one of so many documents explain little, and there is no end of them.
+RARE = 10_000
 
 
 def common_identifiers(docs: DataFrame, text_col: str = "text", most: int = DICTIONARY_IDENTIFIERS) -> list[str]:
     """The ``most`` names that most documents hold, from all documents; made of letters, so no key is one."""
     names = F.regexp_extract_all(F.col(text_col), F.lit(r"\b[A-Za-z_]{4,32}\b"), F.lit(0))
     found = docs.select(F.explode(F.array_distinct(names)).alias("name")).groupBy("name").count()
+    found = found.where(F.col("count") * RARE >= docs.count())
     return [r.name for r in found.orderBy(F.desc("count"), "name").limit(most).collect()]
 
 
