@@ -21,6 +21,7 @@ from corpforest.operators import nested as N
 from corpforest.operators import ownership as O
 from corpforest.operators import quality as Q
 from corpforest.operators import reports as R
+from corpforest.operators import timeline as T
 from corpforest.plans import enriched as E
 from corpforest.session import shared_folder
 from corpforest.sources import delivery as D
@@ -444,6 +445,17 @@ def relation_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return C.relation_history(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir))
 
 
+def group_membership_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """From when to when each company was in each group."""
+    return T.group_membership_periods(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir))
+
+
+def requests_as_of(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The record and groups of every requested company at the time of the request."""
+    return T.requests_as_of(S.read_relations(spark, input_dir), S.read_changes(spark, input_dir),
+                            S.read_requests(spark, input_dir))
+
+
 def _merged_relations(spark: SparkSession, input_dir: str) -> DataFrame:
     return apply_relation_changes(spark, input_dir)
 

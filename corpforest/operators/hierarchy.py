@@ -14,6 +14,7 @@ node.  Every round is checkpointed to the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,33 @@ def _tail(seg: Column) -> Column:
     return F.slice(seg, 2, F.size(seg) - 1)
 
 
+def climb(tops: DataFrame, links: DataFrame, meets: Column | None = None, merged: Sequence[Column] = ()) -> DataFrame:
+    """All chains of links from any company up to a top company, by path doubling.
+
+    ``tops`` and ``links`` have ``start, end, seg`` (child first) and maybe further columns.  Two chains, ``a``
+    and ``b`` above it, are joined if ``meets`` holds, and ``merged`` makes the further columns of both.  A company
+    already on a chain is not entered again.
+    """
+    finished, open_segs = [materialize(tops, "tops")], links
+    remaining = 1
+    while remaining > 0:
+        second = reduce(DataFrame.unionByName, [
+            open_segs.withColumn("done", F.lit(False)),
+            *[f.withColumn("done", F.lit(True)) for f in finished]])
+        a, b = open_segs.alias("a"), second.alias("b")
+        joined = a.join(b, F.col("a.end") == F.col("b.start")).where(
+            ~F.arrays_overlap(F.col("a.seg"), _tail(F.col("b.seg"))))
+        joined = (joined if meets is None else joined.where(meets)).select(
+            F.col("a.start").alias("start"), F.col("b.end").alias("end"),
+            F.concat(F.col("a.seg"), _tail(F.col("b.seg"))).alias("seg"), F.col("b.done").alias("done"), *merged)
+        joined, seen = materialize_with_metrics(
+            joined, {"open": F.count(F.when(~F.col("done"), 1))}, "segments")
+        remaining = seen["open"]
+        finished.append(joined.where("done").drop("done"))
+        open_segs = joined.where(~F.col("done")).drop("done")
+    return reduce(DataFrame.unionByName, finished)
+
+
 def hierarchy_index(relations: DataFrame) -> DataFrame:
     """Every top company expanded to all descendants, one row per path.
 
@@ -57,32 +85,13 @@ def hierarchy_index(relations: DataFrame) -> DataFrame:
     top = is_top_parent(F.col("parent"))
     edges = company_edges(relations)
     # Open segments of exactly 2**k links, child first: [start, ..., end].
-    open_segs = edges.where(~top & (F.col("company_id") != F.col("parent"))).select(
+    links = edges.where(~top & (F.col("company_id") != F.col("parent"))).select(
         F.col("company_id").alias("start"), F.col("parent").alias("end"),
         F.array("company_id", "parent").alias("seg"))
     # Finished segments end at a top company; a top company alone is one.
-    finished = [materialize(edges.where(top).select(
+    segments = climb(edges.where(top).select(
         F.col("company_id").alias("start"), F.col("company_id").alias("end"),
-        F.array("company_id").alias("seg")).distinct(), "tops")]
-
-    remaining = 1
-    while remaining > 0:
-        second = reduce(DataFrame.unionByName, [
-            open_segs.withColumn("done", F.lit(False)),
-            *[f.withColumn("done", F.lit(True)) for f in finished]])
-        a, b = open_segs.alias("a"), second.alias("b")
-        joined = (a.join(b, F.col("a.end") == F.col("b.start"))
-                  .where(~F.arrays_overlap(F.col("a.seg"), _tail(F.col("b.seg"))))
-                  .select(F.col("a.start").alias("start"), F.col("b.end").alias("end"),
-                          F.concat(F.col("a.seg"), _tail(F.col("b.seg"))).alias("seg"),
-                          F.col("b.done").alias("done")))
-        joined, seen = materialize_with_metrics(
-            joined, {"open": F.count(F.when(~F.col("done"), 1))}, "segments")
-        remaining = seen["open"]
-        finished.append(joined.where("done").drop("done"))
-        open_segs = joined.where(~F.col("done")).drop("done")
-
-    segments = reduce(DataFrame.unionByName, finished)
+        F.array("company_id").alias("seg")).distinct(), links)
     return segments.select(
         F.element_at("seg", -1).alias("root_id"),
         F.col("start").alias("company_id"),

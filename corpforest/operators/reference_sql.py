@@ -397,6 +397,41 @@ LEFT JOIN (SELECT company_id, min(changed_at) AS valid_to FROM ch GROUP BY compa
 UNION ALL SELECT company_id, name, parent, changed_at, valid_to FROM nx WHERE op = 'upsert'
 """
 
+# Every path to a top company, with the period in which all its links held.
+_MEMBER_TIMES = r"""
+h AS (""" + RELATION_HISTORY_SQL + r"""),
+l AS (SELECT DISTINCT company_id, coalesce(parent, '') AS parent,
+             coalesce(valid_from, TIMESTAMPTZ '-infinity') AS since, coalesce(valid_to, TIMESTAMPTZ 'infinity') AS until
+      FROM h WHERE company_id IS NOT NULL),
+w(root_id, company_id, path, since, until) AS (
+    SELECT company_id, company_id, [company_id], since, until FROM l WHERE parent = ''
+    UNION ALL
+    SELECT w.root_id, l.company_id, list_append(w.path, l.company_id),
+           greatest(w.since, l.since), least(w.until, l.until)
+    FROM w JOIN l ON l.parent = w.company_id AND l.since < w.until AND w.since < l.until
+    WHERE l.parent <> '' AND NOT list_contains(w.path, l.company_id))
+"""
+
+GROUP_MEMBERSHIP_PERIODS_SQL = "WITH RECURSIVE" + _MEMBER_TIMES + r""",
+m AS (SELECT *, coalesce(since > max(until) OVER (PARTITION BY company_id, root_id ORDER BY since
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS fresh
+      FROM w),
+n AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY company_id, root_id ORDER BY since
+                                                  ROWS UNBOUNDED PRECEDING) AS island FROM m)
+SELECT company_id, root_id, CASE WHEN isfinite(min(since)) THEN min(since) END AS valid_from,
+       CASE WHEN isfinite(max(until)) THEN max(until) END AS valid_to
+FROM n GROUP BY company_id, root_id, island
+"""
+
+REQUESTS_AS_OF_SQL = "WITH RECURSIVE" + _MEMBER_TIMES + r"""
+SELECT q.request_id, q.company_id, h.company_id IS NOT NULL AS existed, h.name, h.parent,
+       list_sort((SELECT coalesce(array_agg(DISTINCT w.root_id), CAST([] AS VARCHAR[])) FROM w
+        WHERE w.company_id = q.company_id AND w.since <= q.requested_at AND w.until > q.requested_at)) AS root_ids
+FROM report_requests q
+LEFT JOIN h ON h.company_id = q.company_id AND (h.valid_from IS NULL OR h.valid_from <= q.requested_at)
+           AND (h.valid_to IS NULL OR h.valid_to > q.requested_at)
+"""
+
 # --- enriched table ---------------------------------------------------------------
 
 _ENRICHED_SELECT = r"""

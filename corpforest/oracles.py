@@ -52,6 +52,8 @@ def oracle_queries() -> dict[str, str]:
         "apply_relation_changes": Q.APPLY_RELATION_CHANGES_SQL,
         "relations_as_of": Q.RELATIONS_AS_OF_SQL,
         "relation_history": Q.RELATION_HISTORY_SQL,
+        "group_membership_periods": Q.GROUP_MEMBERSHIP_PERIODS_SQL,
+        "requests_as_of": Q.REQUESTS_AS_OF_SQL,
         "relation_changes_stream": Q.RELATION_CHANGES_STREAM_SQL,
         "change_counts_by_day_stream": Q.CHANGE_COUNTS_BY_DAY_STREAM_SQL,
         "hierarchy_after_changes": Q.HIERARCHY_AFTER_CHANGES_SQL,

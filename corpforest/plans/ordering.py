@@ -8,6 +8,7 @@ hot groups across tasks instead:
   hot group into many ranges -- numbers rows per partition, and turns the
   per-partition counts (one row per partition, a proven small table) into
   global offsets.
+* ``running_sums`` adds up values in order in the same way.
 * ``ordered_concat`` joins texts in order in two levels: fixed-size chunks of
   consecutive rows first, then the chunk texts per group.
 """
@@ -59,6 +60,25 @@ def number_in_order(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
             .drop("_part", "_pos", "_gstart"))
 
 
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], **sums: str) -> DataFrame:
+    """Replace each column of ``sums`` (new name to old) by its sum over all rows of the group up to this one.
+
+    (group_cols + order_cols) must be unique per row and group_cols not NULL.  A large group lies in several
+    ranges, each summed by a task of its own.
+    """
+    keys = [*group_cols, *order_cols]
+    placed = materialize(df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()), "ranges")
+    within = Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per group and range.
+    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_part", *group_cols).agg(*(F.sum(old).alias(f"_{new}") for new, old in sums.items()))
+    totals = totals.select("_part", *group_cols, *(
+        F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)).alias(f"_{new}") for new in sums))
+    kept = [c for c in df.columns if c not in sums.values()]
+    return placed.join(totals, ["_part", *group_cols]).select(
+        *kept, *((F.sum(old).over(within) + F.col(f"_{new}")).alias(new) for new, old in sums.items()))
+
+
 def ordered_concat(df: DataFrame, group_cols: Sequence[str], seq_col: str, text_col: str,
                    out: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Concatenate ``text_col`` per group in ``seq_col`` order (1-based, dense).
