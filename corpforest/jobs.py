@@ -17,13 +17,14 @@ from corpforest.operators import analytics as A
 from corpforest.operators import changes as C
 from corpforest.operators import graph as G
 from corpforest.operators import hierarchy as H
+from corpforest.operators import names
 from corpforest.operators import nested as N
 from corpforest.operators import ownership as O
 from corpforest.operators import quality as Q
 from corpforest.operators import reports as R
 from corpforest.operators import timeline as T
 from corpforest.plans import enriched as E
-from corpforest.session import shared_folder
+from corpforest.session import materialize, shared_folder
 from corpforest.sources import delivery as D
 from corpforest.sources import store
 from corpforest.sources import tables as S
@@ -62,7 +63,7 @@ class Prepared:
         wanted = ids.select("company_id").distinct()
         if groups:
             roots = self.index.join(wanted, "company_id", "left_semi").select("root_id").distinct()
-            part._cache["index"] = self.index.join(roots, "root_id", "left_semi")
+            part._cache["index"] = materialize(self.index.join(roots, "root_id", "left_semi"), "chosen_groups")
             wanted = part.index.select("company_id").distinct()
         part._cache["relations"] = self.relations.join(wanted, "company_id", "left_semi").select(
             self.relations.columns)
@@ -96,13 +97,9 @@ class Prepared:
     def ordered(self) -> DataFrame:
         return self._get("ordered", lambda: H.ordered_index(self.index))
 
-    @property
-    def linked(self) -> DataFrame:
-        return self._get("linked", lambda: N.with_next_depth(self.ordered))
-
     @property
     def nested(self) -> DataFrame:
-        return self._get("nested", lambda: N.nested_hierarchy(self.linked))
+        return self._get("nested", lambda: N.nested_hierarchy(self.ordered))
 
     @property
     def counts(self) -> DataFrame:
@@ -196,7 +193,7 @@ def member_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
 def subtree_nested(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nested text below each requested company."""
     p = Prepared(spark, input_dir)
-    return N.subtree_nested(p.only(p.requests).linked, p.requests)
+    return N.subtree_nested(p.only(p.requests).ordered, p.requests)
 
 
 def hierarchy_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -254,17 +251,14 @@ def _requested(p: Prepared, company_id: str | None) -> DataFrame:
     return p.spark.createDataFrame([(company_id,)], "requested_id string")
 
 
-def _company_report(p: Prepared, company_id: str | None) -> DataFrame:
+def company_tree(spark: SparkSession, input_dir: str, company_id: str | None = None) -> DataFrame:
+    """Group report of one company; by default the owner with the most parcel rows."""
+    p = Prepared(spark, input_dir)
     requested = _requested(p, company_id)
     part = p.only(requested.withColumnRenamed("requested_id", "company_id"))
     return R.company_tree(part.report, part.index, requested)
 
 
-def company_tree(spark: SparkSession, input_dir: str, company_id: str | None = None) -> DataFrame:
-    """Group report of one company; by default the owner with the most parcel rows."""
-    return _company_report(Prepared(spark, input_dir), company_id)
-
-
 def branch_report(spark: SparkSession, input_dir: str, company_id: str | None = None,
                   from_root: bool = False, indent: int = 0) -> DataFrame:
     """Report of one company and all below it, or with ``from_root`` of its whole group.
@@ -298,7 +292,7 @@ def rebuild_and_report(spark: SparkSession, input_dir: str,
     p = Prepared(spark, input_dir)
     out = output_dir(spark, input_dir, "enriched_store")
     E.rebuild_enriched(p.relations, p.ownership, out)
-    return _company_report(p, company_id)
+    return E.served_report(store.read_latest_parquet(spark, f"{out}/serving"), _requested(p, company_id))
 
 
 # --- analytics -----------------------------------------------------------------
@@ -339,6 +333,12 @@ def cross_group_shared_parcels(spark: SparkSession, input_dir: str) -> DataFrame
     return A.cross_group_shared_parcels(p.index, p.ownership)
 
 
+def joint_landholding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Groups and independent owners that hold parcels together."""
+    p = Prepared(spark, input_dir)
+    return A.joint_landholding_groups(p.index, p.ownership)
+
+
 def group_control_chain(spark: SparkSession, input_dir: str) -> DataFrame:
     """Chains of owners of every parcel, from the controlling top company down to the direct owner."""
     p = Prepared(spark, input_dir)
@@ -417,6 +417,11 @@ def id_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     return Q.id_variants(p.relations, p.ownership, p.requests)
 
 
+def similar_company_names(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Company names that are equal or at most two edits apart."""
+    return names.similar_names(S.read_relations(spark, input_dir))
+
+
 def integrity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts of every kind of dirty input."""
     p = Prepared(spark, input_dir)

@@ -102,6 +102,23 @@ def cross_group_shared_parcels(index: DataFrame, ownership: DataFrame) -> DataFr
     return per_parcel.where(F.col("units") >= 2).select("land_id", "units", "owners")
 
 
+def joint_landholding_groups(index: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Pairs of groups or independent owners with parcels in common, and how many each of them holds.
+
+    An owner stands for each of its groups, or for itself if it is in none.  Only parcels of two or more such
+    units are paired, and pairs are counted before they are shuffled.
+    """
+    held = (owned_parcels(ownership).join(group_members(index), "company_id", "left")
+            .select("land_id", F.coalesce("root_id", "company_id").alias("unit")).distinct())
+    sizes = held.groupBy("unit").agg(F.count(F.lit(1)).alias("parcels"))
+    joint = held.groupBy("land_id").agg(F.count(F.lit(1)).alias("units")).where("units > 1").select("land_id")
+    shared = held.join(joint, "land_id", "left_semi")
+    pairs = shared.withColumnRenamed("unit", "unit_a").join(shared.withColumnRenamed("unit", "unit_b"), "land_id").where(
+        "unit_a < unit_b").groupBy("unit_a", "unit_b").agg(F.count(F.lit(1)).alias("shared_parcels"))
+    a, b = (sizes.withColumnsRenamed({"unit": f"unit_{s}", "parcels": f"parcels_{s}"}) for s in "ab")
+    return pairs.join(a, "unit_a").join(b, "unit_b").select("unit_a", "unit_b", "shared_parcels", "parcels_a", "parcels_b")
+
+
 def depth_histogram(index: DataFrame) -> DataFrame:
     """Per depth: index rows and distinct companies."""
     return (index.groupBy("depth")

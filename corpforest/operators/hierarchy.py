@@ -15,7 +15,6 @@ node.  Every round is checkpointed to the shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,24 +53,23 @@ def climb(tops: DataFrame, links: DataFrame, meets: Column | None = None, merged
     and ``b`` above it, are joined if ``meets`` holds, and ``merged`` makes the further columns of both.  A company
     already on a chain is not entered again.
     """
-    finished, open_segs = [materialize(tops, "tops")], links
-    remaining = 1
-    while remaining > 0:
-        second = reduce(DataFrame.unionByName, [
-            open_segs.withColumn("done", F.lit(False)),
-            *[f.withColumn("done", F.lit(True)) for f in finished]])
-        a, b = open_segs.alias("a"), second.alias("b")
+    unfinished = {"open": F.count(F.when(~F.col("done"), 1))}
+    first, seen = materialize_with_metrics(
+        tops.withColumn("done", F.lit(True)).unionByName(links.withColumn("done", F.lit(False))), unfinished, "segments")
+    read, folders, reach = tops.sparkSession.read.schema(first.schema), [first.work_path], 1
+    while seen["open"]:
+        a = read.parquet(folders[-1]).where("not done").alias("a")
+        # Finished chains of any length, and open ones of the last round, which are the longest.
+        b = read.parquet(*folders).where(F.col("done") | (F.size("seg") > reach)).alias("b")
         joined = a.join(b, F.col("a.end") == F.col("b.start")).where(
             ~F.arrays_overlap(F.col("a.seg"), _tail(F.col("b.seg"))))
         joined = (joined if meets is None else joined.where(meets)).select(
             F.col("a.start").alias("start"), F.col("b.end").alias("end"),
-            F.concat(F.col("a.seg"), _tail(F.col("b.seg"))).alias("seg"), F.col("b.done").alias("done"), *merged)
-        joined, seen = materialize_with_metrics(
-            joined, {"open": F.count(F.when(~F.col("done"), 1))}, "segments")
-        remaining = seen["open"]
-        finished.append(joined.where("done").drop("done"))
-        open_segs = joined.where(~F.col("done")).drop("done")
-    return reduce(DataFrame.unionByName, finished)
+            F.concat(F.col("a.seg"), _tail(F.col("b.seg"))).alias("seg"), *merged, F.col("b.done").alias("done"))
+        joined, seen = materialize_with_metrics(joined, unfinished, "segments")
+        folders.append(joined.work_path)
+        reach *= 2
+    return read.parquet(*folders).where("done").drop("done")
 
 
 def hierarchy_index(relations: DataFrame) -> DataFrame:
@@ -145,8 +143,15 @@ def tree_order(index: DataFrame) -> DataFrame:
 
 
 def ordered_index(index: DataFrame) -> DataFrame:
-    """Index rows with ``is_leaf`` and ``line_no``, materialized once."""
-    return materialize(tree_order(leaf_flags(index)))
+    """Index rows with ``line_no``, ``next_depth`` and ``is_leaf``, materialized once.
+
+    ``next_depth`` is the depth of the following line of the group, NULL at the end; a company is a leaf
+    where that is no deeper.  The join is on (root_id, line_no), so a hot group is spread over many tasks.
+    """
+    ordered = tree_order(index)
+    following = ordered.select("root_id", (F.col("line_no") - 1).alias("line_no"), F.col("depth").alias("next_depth"))
+    return materialize(ordered.join(following, ["root_id", "line_no"], "left").withColumn(
+        "is_leaf", F.coalesce(F.col("next_depth") <= F.col("depth"), F.lit(True))))
 
 
 def group_members(index: DataFrame) -> DataFrame:

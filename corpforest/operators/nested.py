@@ -18,17 +18,6 @@ from corpforest.plans.ordering import ordered_concat
 from corpforest.plans.spread import join_group_texts
 
 
-def with_next_depth(ordered: DataFrame) -> DataFrame:
-    """Add ``next_depth``: the depth of the following line of the group, NULL at the end.
-
-    An equi-join on (root_id, line_no + 1), so a hot group is spread over
-    many tasks.
-    """
-    nxt = ordered.select("root_id", (F.col("line_no") - 1).alias("line_no"),
-                         F.col("depth").alias("next_depth"))
-    return ordered.join(nxt, ["root_id", "line_no"], "left")
-
-
 def _token(quoted_id: Column, is_leaf: Column, depth: Column, next_depth: Column) -> Column:
     closing = F.repeat(F.lit("}"), depth - F.coalesce(next_depth, F.lit(0)))
     separator = F.when(next_depth.isNotNull(), F.lit(", ")).otherwise(F.lit(""))
@@ -36,12 +25,9 @@ def _token(quoted_id: Column, is_leaf: Column, depth: Column, next_depth: Column
     return F.concat(quoted_id, F.lit(": "), F.when(is_leaf, leaf).otherwise(F.lit("{")))
 
 
-def nested_hierarchy(linked: DataFrame) -> DataFrame:
-    """One row per group: (root_id, hierarchical_structure).
-
-    ``linked`` is the ordered index with ``next_depth`` (see with_next_depth).
-    """
-    quoted = with_python_literal(linked, "company_id", "quoted_id")
+def nested_hierarchy(ordered: DataFrame) -> DataFrame:
+    """One row per group: (root_id, hierarchical_structure)."""
+    quoted = with_python_literal(ordered, "company_id", "quoted_id")
     tokens = quoted.select("root_id", "line_no", _token(
         F.col("quoted_id"), F.col("is_leaf"), F.col("depth"), F.col("next_depth")).alias("t"))
     texts = ordered_concat(tokens, ["root_id"], "line_no", "t", "_body")
@@ -49,13 +35,13 @@ def nested_hierarchy(linked: DataFrame) -> DataFrame:
                         .alias("hierarchical_structure"))
 
 
-def subtree_nested(linked: DataFrame, requests: DataFrame) -> DataFrame:
+def subtree_nested(ordered: DataFrame, requests: DataFrame) -> DataFrame:
     """Nested text of the part of a group at and below each requested company.
 
     One row per request and occurrence of the company in the index (root_id
     and the occurrence's path); the requested company is outermost.
     """
-    rows = with_python_literal(linked, "company_id", "quoted_id").select(
+    rows = with_python_literal(ordered, "company_id", "quoted_id").select(
         *INDEX_COLUMNS, "quoted_id", "line_no", "is_leaf", "next_depth",
         F.posexplode("path").alias("k", "requested"))
     req = requests.where(F.col("company_id").isNotNull()).select(

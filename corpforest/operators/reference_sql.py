@@ -274,6 +274,18 @@ SELECT land_id, count(DISTINCT unit) AS units, list_sort(list(DISTINCT company_i
 FROM units GROUP BY land_id HAVING count(DISTINCT unit) >= 2
 """
 
+JOINT_LANDHOLDING_GROUPS_SQL = "WITH RECURSIVE" + INDEX_CTES + r""",
+held AS (SELECT DISTINCT o.land_id, coalesce(ix.root_id, o.company_id) AS unit
+         FROM land_ownership o LEFT JOIN ix ON ix.company_id = o.company_id
+         WHERE o.land_id IS NOT NULL AND o.company_id IS NOT NULL),
+sizes AS (SELECT unit, count(*) AS parcels FROM held GROUP BY unit)
+SELECT a.unit AS unit_a, b.unit AS unit_b, count(*) AS shared_parcels, any_value(sa.parcels) AS parcels_a,
+       any_value(sb.parcels) AS parcels_b
+FROM held a JOIN held b ON b.land_id = a.land_id AND a.unit < b.unit
+JOIN sizes sa ON sa.unit = a.unit JOIN sizes sb ON sb.unit = b.unit
+GROUP BY a.unit, b.unit
+"""
+
 GROUP_CONTROL_CHAIN_SQL = "WITH RECURSIVE" + INDEX_CTES + "," + _MEMBER_LAND + r"""
 SELECT op.land_id, lo.root_id, lo.line_no AS owner_line_no, CAST(k - 1 AS INTEGER) AS level,
        lo.company_id AS owner_id, lo.path[k] AS company_id

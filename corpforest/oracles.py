@@ -40,6 +40,7 @@ def oracle_queries() -> dict[str, str]:
         "top_landholding_groups": Q.TOP_LANDHOLDING_GROUPS_SQL,
         "parcel_controlling_groups": Q.PARCEL_CONTROLLING_GROUPS_SQL,
         "cross_group_shared_parcels": Q.CROSS_GROUP_SHARED_PARCELS_SQL,
+        "joint_landholding_groups": Q.JOINT_LANDHOLDING_GROUPS_SQL,
         "group_control_chain": Q.GROUP_CONTROL_CHAIN_SQL,
         "group_land_movements": Q.GROUP_LAND_MOVEMENTS_SQL,
         "depth_histogram": Q.DEPTH_HISTOGRAM_SQL,

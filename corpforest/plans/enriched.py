@@ -72,7 +72,7 @@ def build(relations: DataFrame, ownership: DataFrame) -> Built:
     index = H.hierarchy_index(relations)
     ordered = H.ordered_index(index)
     parcels = O.company_parcels(relations, O.parcel_counts(ownership))
-    nested = N.nested_hierarchy(N.with_next_depth(ordered))
+    nested = N.nested_hierarchy(ordered)
     attached = attach_hierarchy(O.describe(parcels), index, nested)
     return Built(attached=attached, serving=serving_rows(parcels, ordered))
 
@@ -102,6 +102,17 @@ def export_csv(enriched: DataFrame, csv_dir: str) -> DataFrame:
     return store.read_csv_folder(enriched.sparkSession, path, ENRICHED_SCHEMA)
 
 
+def served_report(serving: DataFrame, requested: DataFrame) -> DataFrame:
+    """Group reports of the requested companies (column ``requested_id``) from the stored serving table only."""
+    roots = serving.where(F.col("root_id").isNotNull()).select(F.col("company_id").alias("requested_id"), "root_id").distinct()
+    # A company delivered with several names has as many rows at each of its positions.
+    lines = requested.distinct().join(roots, "requested_id").join(
+        serving.drop("path"), "root_id").groupBy("requested_id", "root_id", "line_no", "company_id", "depth", "is_leaf").agg(
+        F.min("description").alias("description"))
+    return lines.select("requested_id", "root_id", "line_no", "company_id",
+                        branch_line("depth", "is_leaf", "description").alias("line"))
+
+
 def stored_tree_edges(enriched: DataFrame) -> DataFrame:
     """Parent-child links read back from the stored nested texts."""
     nodes = _nodes_with_root(enriched)

@@ -41,7 +41,7 @@ def test_report_and_nested(spark):
     got = [r.line for r in report.where("root_id = 'A'").orderBy("line_no").collect()]
     assert got == GROUP_A_REPORT
     nested = {r.root_id: r.hierarchical_structure
-              for r in N.nested_hierarchy(N.with_next_depth(ordered)).collect()}
+              for r in N.nested_hierarchy(ordered).collect()}
     assert nested == {"A": GROUP_A_TEXT, "S": "{'S': None}"}
 
 
@@ -64,7 +64,7 @@ def test_two_parents_and_nested_roundtrip(spark):
     index = H.hierarchy_index(rel)
     ordered = H.ordered_index(index)
     texts = {r.root_id: r.hierarchical_structure
-             for r in N.nested_hierarchy(N.with_next_depth(ordered)).collect()}
+             for r in N.nested_hierarchy(ordered).collect()}
 
     def edges(node, parent, out):
         for k, v in node.items():
