@@ -2,8 +2,8 @@
 
 A page is a sequence of words and tags.  Words score by the section they stand in, tags cost by their
 name; both weights are log-odds counted on labelled pages, those that mark their main text with
-``<article>`` or ``<main>``, and hold for such pages.  On all others every word counts but those of
-blocks that are mostly links.  One linear scan finds the contiguous run with the greatest sum.  From that
+``<article>`` or ``<main>``.  Where such a page marks its text, all of it counts, and the weights decide
+on what lies around it.  On all other pages every word counts but those of blocks that are mostly links.  One linear scan finds the contiguous run with the greatest sum.  From that
 run, sections that are never main text (scripts, forms, adverts, comments, ...) are left out.
 """
 
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpforest.llm.labelled import hash_sample
+
 LABELLED_PAGES = 2_000
 #: Most sections and tag names that get weights of their own.
 MOST_WEIGHTS = 5_000
@@ -27,11 +29,14 @@ MOST_WEIGHTS = 5_000
 #: Elements that mark main text where a page uses them.
 CONTENT = frozenset({"article", "main"})
 #: Elements whose content is no markup, up to their end tag.
-RAW = ("script", "style", "noscript", "template", "iframe", "textarea", "svg", "math", "select", "object", "canvas")
+RAW = ("script", "style", "noscript", "template", "iframe", "textarea", "svg", "select", "object", "canvas",
+       "annotation", "annotation-xml")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-                   "s samp small span strike strong sub sup time tt u var wbr".split())
+                   "s samp small span strike strong sub sup time tt u var wbr "
+                   "math menclose mfenced mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+                   "mtext munder munderover semantics".split())
 #: Elements that never hold main text.
 ASIDE = frozenset({"nav", "footer", "aside", "form", "head", "menu", "button", "dialog", *RAW})
 #: Elements that never enclose the main text either, however many words they hold.
@@ -88,8 +93,8 @@ def _names_aside(name: str) -> bool:
 def _open(tag: str, rest: str, outer: Section) -> Section:
     values = [(m[1].lower(), (m[2] or m[3] or m[4] or "").lower()) for m in _names.finditer(rest)]
     named = {w for _, value in values for w in re.findall(r"[a-z]+", value)}
-    # The id of a heading or paragraph is a link target made of its text.
-    telling = [v for kind, v in values if kind != "id" or not (tag == "p" or tag in HEADINGS)]
+    # The id of a heading or paragraph is a link target made of its text, and a heading's class tells its looks.
+    telling = [v for kind, v in values if tag not in HEADINGS and (kind != "id" or tag != "p")]
     # A page header is no main text; the header of an article is.
     aside = tag in ASIDE or (tag == "header" and not outer.content) or (
         tag != "body" and any(_names_aside(name) for value in telling for name in value.split()))
@@ -176,8 +181,8 @@ class Weights:
     known: dict[str, float]
 
     def score(self, token: Token) -> float:
-        if token.aside and token.content:
-            return 0.0  # left out later; main text goes on behind it
+        if token.content:
+            return 0.0 if token.aside else float(token.words)  # asides are left out later; the text goes on behind them
         if token.words:
             weight = self.known.get(token.key, 1.0)
             return token.words * (-abs(weight) if token.aside else weight)
@@ -238,7 +243,8 @@ def learn_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> Weights:
         yield pa.record_batch([pa.array(list(total), pa.string()), pa.array([int(inside[k]) for k in total], pa.int64()),
                                pa.array([int(n) for n in total.values()], pa.int64())], ["key", "inside", "total"])
 
-    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html").limit(sample)
+    some = hash_sample(pages, 4 * sample)  # at least a quarter of all pages are thought to mark their text
+    labelled = some.where(F.col("html").rlike("(?i)<(article|main)[\\s>]")).select("html").limit(sample)
     rows = (labelled.mapInArrow(count, "key string, inside bigint, total bigint").groupBy("key")
             .agg(F.sum("inside").alias("inside"), F.sum("total").alias("total"))
             .orderBy(F.desc("total"), "key").limit(MOST_WEIGHTS).collect())
@@ -248,10 +254,12 @@ def learn_weights(pages: DataFrame, sample: int = LABELLED_PAGES) -> Weights:
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """``pages`` with a column ``text`` in place of ``html_col``: the main text, empty if there is none.
 
-    Null and empty pages give an empty text.  Other columns are kept, but for one named ``text``.
+    Null and empty pages give an empty text, repeated ones the same text each, and very long ones their whole
+    text.  Other columns are kept, but for one named ``text``.
     """
     kept = [c for c in pages.columns if c not in (html_col, "text")]
-    shared = pages.sparkSession.sparkContext.broadcast(learn_weights(pages.select(F.col(html_col).alias("html"))))
+    shared = pages.sparkSession.sparkContext.broadcast(learn_weights(pages.select(
+        F.col(html_col).alias("html"), F.struct(*kept).alias("page"))))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,6 +13,12 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
+def hash_sample(frame: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows, chosen by a hash of all their columns: no more at any size, and the same in every run."""
+    share = min(1.0, rows / max(frame.count(), 1))
+    return frame.where(F.pmod(F.xxhash64(*frame.columns), F.lit(1 << 30)) < int(share * (1 << 30))).limit(4 * rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, id_col: str = "doc_id",
                     text_col: str = "text", rows: int = SAMPLE_ROWS) -> DataFrame:
     """``id, text, label`` (0.0 or 1.0) of about ``rows`` labelled documents, chosen by a hash of their id.

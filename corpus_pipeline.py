@@ -21,7 +21,7 @@ from corpforest.session import materialize
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass all quality rules; null and empty texts don't."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")  # safe from clashing names
-    judged = judge_documents(docs.select(others, "text")).where("kept")
+    judged = judge_documents(docs.select(others, "text"), measures=False).where("kept")
     return judged.select("row.*", "text").select(docs.columns)
 
 

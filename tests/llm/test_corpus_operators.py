@@ -126,10 +126,24 @@ def base_measures(text):
             len(inside), len(words) < 50 or 100 * len(inside) > 50 * len(words))
 
 
+def passes(text):
+    """All quality rules in plain Python."""
+    words, characters, symbols, repeated, _, failed = base_measures(text)
+    lines = [x for x in (text or "").split("\n") if re.search(SPACES, x)]
+    capitals, letters = len(re.findall("[A-Z]", text or "")), len(re.findall("[A-Za-z]", text or ""))
+    return not (failed or 3 * symbols > words or 10 * capitals > 3 * letters or 3 * repeated > len(lines)
+                or not 2 * words <= characters <= 20 * words)
+
+
 def test_quality_measures_and_order_of_rules(docs, empty, rows):
     judged = judge_documents(docs)
     got = judged.collect()
     assert as_bag(tuple(r)[5:11] for r in got) == as_bag(base_measures(t) for _, t in rows)
+    assert as_bag((r.doc_id, r.kept) for r in got) == as_bag((i, passes(t)) for i, t in rows)
+    assert as_bag(r.doc_id for r in judge_documents(docs, measures=False).where("kept").collect()) == as_bag(
+        i for i, t in rows if passes(t))
+    clashing = judge_documents(docs.withColumn("kept", F.lit("x")).withColumn("n_words", F.lit("y"))).collect()
+    assert as_bag((r.n_words, r.kept) for r in clashing) == as_bag((r.n_words, r.kept) for r in got)
     backwards = judge_documents(docs, rules=dict(reversed(RULES.items()))).collect()
     assert as_bag((r.doc_id, r.kept) for r in got) == as_bag((r.doc_id, r.kept) for r in backwards)
     assert {r.doc_id: r.kept for r in got}[0]
@@ -346,6 +360,25 @@ def test_names_around_main_text_do_not_drop_it(around):
     assert html_text.main_text(page, html_text.Weights({})) == "\n".join(STORY)
 
 
+BOXED = "<html><body><div class='box'>Buy this standing text of the site now</div><article><p>Some text.</p></article></body></html>"
+BOOKS = "".join(f"<li><a href='/{k}'>The book number {k}</a></li>" for k in range(3))
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><p>Short start.</p><div class='box'><p>A longer second part of the story stands here.</p></div></article>",
+     "Short start.\nA longer second part of the story stands here."),
+    ("<main><div class='box'>All of the text stands in a box.</div></main>", "All of the text stands in a box."),
+    (f"<article><h1 class='related'>Three books</h1><ul>{BOOKS}</ul><p>The end.</p></article>",
+     "Three books\nThe book number 0\nThe book number 1\nThe book number 2\nThe end."),
+    ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> hold.</p></article>", "Let x=1 hold."),
+])
+def test_marked_text_is_whole_whatever_other_pages_say(spark, page, text):
+    links = "<body><ul><li><a href='/'>Home of the site</a></li></ul><article><p>Some text.</p></article></body>"
+    pages = spark.createDataFrame([(0, page), *((i, BOXED if i % 2 else links) for i in range(1, 60))], "text long, html string")
+    got = html_text.extract_main_text(pages.withColumn("page_id", F.col("text"))).collect()
+    assert {r.page_id: r.text for r in got} == {0: text} | dict.fromkeys(range(1, 60), "Some text.")
+
+
 def test_best_run_equals_brute_force():
     rng = random.Random(3)
     for _ in range(200):
