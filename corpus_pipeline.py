@@ -19,7 +19,7 @@ from corpforest.session import materialize
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass all quality rules; null and empty texts don't."""
+    """Documents that pass all quality rules; null and empty texts don't.  Rows with equal or null ids are judged each."""
     others = F.struct(*(c for c in docs.columns if c != "text")).alias("row")  # safe from clashing names
     judged = judge_documents(docs.select(others, "text"), measures=False).where("kept")
     return judged.select("row.*", "text").select(docs.columns)
@@ -41,11 +41,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no run of ten words with a benchmark item.
 
-    Shorter items, such as the answer "yes", stand in clean documents too and drop none.
+    Shorter items, such as the answer "yes", stand in clean documents too and drop none.  Every row is
+    judged by its own text, also where an id is null or repeated.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").where(count_item_words("text") >= WINDOW_WORDS)
-    found = find_benchmark_passages(docs, benchmark).where("size(spans) > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    row = F.xxhash64(*docs.columns)
+    keyed = docs.select(row.alias("row"), "text")
+    found = find_benchmark_passages(keyed, benchmark, id_col="row").where("size(spans) > 0").select("row").distinct()
+    return docs.withColumn("found_row", row).join(found, F.col("found_row") == found["row"], "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

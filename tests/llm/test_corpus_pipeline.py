@@ -40,3 +40,12 @@ def test_stages_take_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, scratch_dir).count() == 0
+
+
+def test_contaminated_rows_go_one_by_one(spark, scratch_dir):
+    item = prose(1, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, item), (None, prose(2, 60)), (5, f"{prose(3, 60)} {item}"), (5, prose(4, 60)), (5, prose(4, 60)), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, scratch_dir).collect()
+    assert sorted(map(repr, map(tuple, left))) == sorted(map(repr, [rows[1], *rows[3:]]))
