@@ -58,7 +58,6 @@ def oracle_queries() -> dict[str, str]:
         "relation_changes_stream": Q.RELATION_CHANGES_STREAM_SQL,
         "change_counts_by_day_stream": Q.CHANGE_COUNTS_BY_DAY_STREAM_SQL,
         "hierarchy_after_changes": Q.HIERARCHY_AFTER_CHANGES_SQL,
-        "maintained_hierarchy_index": Q.HIERARCHY_AFTER_CHANGES_SQL,
         "attach_hierarchy": Q.ATTACH_HIERARCHY_SQL,
         "rebuild_enriched": Q.REBUILD_ENRICHED_SQL,
         "enriched_reload": Q.REBUILD_ENRICHED_SQL,
