@@ -1,8 +1,12 @@
-"""Group texts reach every member without one task making them all."""
+"""Group texts reach every member without one task, or one stored row per member, holding them all."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from corpforest import jobs
+from corpforest.functions import nested_text
 from corpforest.plans import spread
+from corpforest.sources import store
 
 
 def test_each_task_makes_a_bounded_stretch_of_joined_texts(spark, monkeypatch):
@@ -19,3 +23,24 @@ def test_each_task_makes_a_bounded_stretch_of_joined_texts(spark, monkeypatch):
         lengths.setdefault(r.p, []).append(len(r.t or ""))
     assert max(made.values()) < 2 * 20_000
     assert all(found == sorted(found, reverse=True) for found in lengths.values())  # long texts first
+
+
+def test_a_group_text_is_stored_once(spark, scratch_dir):
+    spark.createDataFrame([("A", "a", None), ("B", "b", "A"), ("C", "c", "A"), ("D", "d", "lost")],
+                          "company_id string, name string, parent string").write.parquet(f"{scratch_dir}/company_relations.parquet")
+    spark.createDataFrame([("L1", "B")], "land_id string, company_id string").write.parquet(
+        f"{scratch_dir}/land_ownership.parquet")
+    rebuilt = jobs.rebuild_enriched(spark, scratch_dir).collect()
+    text = "{'A': {'B': None, 'C': None}}"
+    assert {r.company_id: r.hierarchical_structure for r in rebuilt} == {"A": text, "B": text, "C": text, "D": None}
+    assert sorted(jobs.enriched_reload(spark, scratch_dir).collect(), key=str) == sorted(rebuilt, key=str)
+    stored = store.read_latest_parquet(spark, jobs.output_dir(spark, scratch_dir, "enriched_store") + "/enriched")
+    assert stored.where(F.col("hierarchical_structure").isNotNull()).count() == 1
+
+
+def test_a_long_text_is_read_back_in_pieces():
+    read, ids = nested_text._reader(), [f"C{i:05}" for i in range(25_000)]
+    text = "{'A': {" + ", ".join(f"'{i}': None" for i in ids) + "}}"
+    pieces = list(read([pd.DataFrame({"t": [text]})]))
+    assert max(map(len, pieces)) <= 10_000
+    assert [c for piece in pieces for c in piece["company_id"]] == ["A", *ids]
