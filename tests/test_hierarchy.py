@@ -4,6 +4,7 @@ from corpforest.operators import hierarchy as H
 from corpforest.operators import nested as N
 from corpforest.operators import ownership as O
 from corpforest.operators import reports as R
+from corpforest.session import materialize_with_metrics
 from tests.golden import (GROUP_A_REPORT, GROUP_A_TEXT, ownership_df, relations_df)
 
 
@@ -80,3 +81,24 @@ def test_two_parents_and_nested_roundtrip(spark):
                     .where("depth > 0").collect()}
         assert parsed == expected
     assert texts["R2"] == "{'R2': {'M': {'K': None, 't\\tz\\xa0\\u2028': None}}}"
+
+
+def test_unfinished_chains_move_alone_while_few(spark, monkeypatch):
+    plans = []
+
+    def written(df, metrics=None, name="stage"):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return materialize_with_metrics(df, metrics, name)
+
+    monkeypatch.setattr(H, "materialize_with_metrics", written)
+    relations = relations_df(spark, [("N0", "n", None)] + [(f"N{i}", "n", f"N{i - 1}") for i in range(1, 7)])
+    for few, kind, threshold in ((H.FEW_IDS, "BroadcastHashJoin", "-1"), (0, "SortMergeJoin", "10m")):
+        monkeypatch.setattr(H, "FEW_IDS", few)
+        plans.clear()
+        usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            assert [r[2] for r in _index_rows(H.hierarchy_index(relations))] == list(range(7))
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+        assert len(plans) == 4 and all(kind in plan for plan in plans[1:])
