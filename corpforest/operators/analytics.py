@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from corpforest.operators.hierarchy import group_members, leaf_flags
 from corpforest.operators.ownership import parcel_counts
+from corpforest.session import materialize
 
 # Registers (as a power of two) of the distinct-parcel sketches: a standard error of about 1.6 %.
 SKETCH_LOG_REGISTERS = 12
 # Percentiles of group sizes reported by approx_group_size_percentiles.
 SIZE_PERCENTILES = [0.5, 0.9, 0.99, 1.0]
+#: Ownership rows of one company that one task joins with its groups, about.
+PIECE_ROWS = 1 << 20
 
 
 def owned_parcels(ownership: DataFrame) -> DataFrame:
@@ -26,10 +29,25 @@ def owned_parcels(ownership: DataFrame) -> DataFrame:
             .select("company_id", "land_id").distinct())
 
 
+def with_parcels(companies: DataFrame, ownership: DataFrame, how: str = "inner") -> DataFrame:
+    """``owned_parcels`` joined with ``companies`` by ``company_id``.
+
+    Parcels of a company that holds very many are dealt out in pieces, each joined by a task of its own.
+    """
+    # At most one row per PIECE_ROWS ownership rows: a small table by construction.
+    large = F.broadcast(ownership.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
+        F.ceil(F.count(F.lit(1)) / PIECE_ROWS).alias("_pieces")).where("_pieces > 1"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    owned = owned_parcels(ownership).join(large, "company_id", "left").withColumn(
+        "_piece", F.pmod(F.xxhash64("land_id"), pieces)).drop("_pieces")
+    copies = companies.join(large, "company_id", "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))).drop("_pieces")
+    return owned.join(copies, ["company_id", "_piece"], how).drop("_piece")
+
+
 def group_parcels(index: DataFrame, ownership: DataFrame) -> DataFrame:
     """Distinct (root_id, land_id) held by any member of the group."""
-    return (group_members(index).join(owned_parcels(ownership), "company_id")
-            .select("root_id", "land_id").distinct())
+    return with_parcels(group_members(index), ownership).select("root_id", "land_id").distinct()
 
 
 def group_summary(index: DataFrame, ownership: DataFrame) -> DataFrame:
@@ -81,16 +99,14 @@ def top_landholding_groups(summary: DataFrame, n: int = 20) -> DataFrame:
 
 def parcel_controlling_groups(index: DataFrame, ownership: DataFrame) -> DataFrame:
     """Per (parcel, group): the number of distinct group members owning it."""
-    return (group_members(index).join(owned_parcels(ownership), "company_id")
+    return (with_parcels(group_members(index), ownership)
             .groupBy("land_id", "root_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("owners")))
 
 
 def cross_group_shared_parcels(index: DataFrame, ownership: DataFrame) -> DataFrame:
     """Parcels whose owners belong to two or more groups or independent owners."""
-    pairs = owned_parcels(ownership)
-    roots = group_members(index)
-    units = (pairs.join(roots, "company_id", "left")
+    units = (with_parcels(group_members(index), ownership, "left")
              .select("land_id", "company_id",
                      F.when(F.col("root_id").isNotNull(),
                             F.struct(F.lit(1).alias("kind"), F.col("root_id").alias("id")))
@@ -108,8 +124,8 @@ def joint_landholding_groups(index: DataFrame, ownership: DataFrame) -> DataFram
     An owner stands for each of its groups, or for itself if it is in none.  Only parcels of two or more such
     units are paired, and pairs are counted before they are shuffled.
     """
-    held = (owned_parcels(ownership).join(group_members(index), "company_id", "left")
-            .select("land_id", F.coalesce("root_id", "company_id").alias("unit")).distinct())
+    held = materialize(with_parcels(group_members(index), ownership, "left").select(
+        "land_id", F.coalesce("root_id", "company_id").alias("unit")).distinct(), "held_parcels")
     sizes = held.groupBy("unit").agg(F.count(F.lit(1)).alias("parcels"))
     joint = held.groupBy("land_id").agg(F.count(F.lit(1)).alias("units")).where("units > 1").select("land_id")
     shared = held.join(joint, "land_id", "left_semi")
@@ -186,7 +202,7 @@ def group_land_movements(before_index: DataFrame, after_index: DataFrame, owners
     sides = members(before_index, 1).unionByName(members(after_index, 0)).groupBy("root_id", "company_id").agg(
         F.max("was").alias("was"), F.max("is").alias("is"))
     changed = sides.where("was != is").select("root_id").distinct()
-    held = (sides.join(changed, "root_id", "left_semi").join(owned_parcels(ownership), "company_id")
+    held = (with_parcels(sides.join(changed, "root_id", "left_semi"), ownership)
             .groupBy("root_id", "land_id").agg(F.max("was").alias("was"), F.max("is").alias("is")))
     return held.groupBy("root_id").agg(
         F.sum("was").alias("parcels_before"), F.sum("is").alias("parcels_after"),
@@ -199,9 +215,7 @@ def group_control_chain(ordered: DataFrame, ownership: DataFrame) -> DataFrame:
 
     ``ordered`` is the index with ``line_no``, which tells two paths to one owner apart.
     """
-    paths = ordered.select("root_id", F.col("line_no").alias("owner_line_no"), F.col("company_id").alias("owner_id"),
-                           "path")
-    owned = owned_parcels(ownership).withColumnRenamed("company_id", "owner_id")
-    return owned.join(paths, "owner_id").select(
+    paths = ordered.select("root_id", F.col("line_no").alias("owner_line_no"), "company_id", "path")
+    return with_parcels(paths, ownership).withColumnRenamed("company_id", "owner_id").select(
         "land_id", "root_id", "owner_line_no", "owner_id", F.posexplode("path").alias("level", "company_id")).select(
         "land_id", "root_id", "owner_line_no", "level", "owner_id", "company_id")

@@ -106,3 +106,22 @@ def test_a_large_group_is_written_by_several_tasks(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rows[:2] == (2900, 2900) and rows[2] > 1
+
+
+def test_parcels_of_a_large_owner_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(A, "PIECE_ROWS", 10)
+    companies = spark.createDataFrame([("A", "R1"), ("A", "R2"), ("B", "R1"), ("E", "R1")], "company_id string, root_id string")
+    rows = [(f"L{i}", "A") for i in range(95)] + [("L1", "A"), (None, "A"), ("L1", "B"), ("L2", "C"), ("L3", None)]
+    ownership = spark.createDataFrame(rows, "land_id string, company_id string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        held = A.with_parcels(companies, ownership, "left").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in usual.items():
+            spark.conf.set(k, v)
+    assert sorted((r.company_id, r.land_id, r.root_id or "") for r in held) == sorted(
+        [("A", f"L{i}", root) for i in range(95) for root in ("R1", "R2")] + [("B", "L1", "R1"), ("C", "L2", "")])
+    assert len({r.task for r in held if r.company_id == "A"}) > 1
