@@ -55,7 +55,8 @@ def with_parcels(companies: DataFrame, ownership: DataFrame, how: str = "inner")
 
 def group_parcels(index: DataFrame, ownership: DataFrame) -> DataFrame:
     """Distinct (root_id, land_id) held by any member of the group."""
-    return with_parcels(group_members(index), ownership).select("root_id", "land_id").distinct()
+    held = with_parcels(group_members(index), ownership).select("root_id", "land_id")
+    return deal_out(held, parcel_tasks(ownership), "root_id", "land_id").distinct()
 
 
 def group_summary(index: DataFrame, ownership: DataFrame) -> DataFrame:

@@ -125,3 +125,17 @@ def test_parcels_of_a_large_owner_go_to_several_tasks(spark, monkeypatch):
     assert sorted((r.company_id, r.land_id, r.root_id or "") for r in held) == sorted(
         [("A", f"L{i}", root) for i in range(95) for root in ("R1", "R2")] + [("B", "L1", "R1"), ("C", "L2", "")])
     assert len({r.task for r in held if r.company_id == "A"}) > 1
+
+
+def test_parcel_analytics_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(A, "PIECE_ROWS", 10)
+    index = spark.createDataFrame([("A", "A"), ("A", "B")], "root_id string, company_id string")
+    ownership = ownership_df(spark, [(f"L{i % 150}", "AB"[i % 2]) for i in range(200)] + [("L1", "B"), (None, "A")])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        held = A.group_parcels(index, ownership)
+        tasks, rows = held.rdd.getNumPartitions(), held.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert tasks == 21 and sorted(map(tuple, rows)) == sorted(("A", f"L{i}") for i in range(150))
