@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpforest.plans.ordering import number_in_order
+from corpforest.plans.spread import join_in_pieces
 from corpforest.session import materialize, materialize_with_metrics
 
 INDEX_COLUMNS = ["root_id", "company_id", "depth", "path"]
@@ -196,16 +197,16 @@ def child_lists(relations: DataFrame) -> DataFrame:
 def subtree(index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the index rows at and below each occurrence of its company.
 
-    Each index row is listed under every id on its path (an equi-join on the
-    exploded path), with depth counted from the requested company.
+    Each index row is listed under every requested id on its path, with depth counted from the requested
+    company.  A large part that is asked for many times is repeated by many tasks.
     """
-    on_path = index.select("root_id", "path", "company_id", "depth",
-                           F.posexplode("path").alias("k", "ancestor"))
     req = requests.where(F.col("company_id").isNotNull()).select(
         "request_id", F.col("company_id").alias("ancestor"))
-    return (req.join(on_path, "ancestor")
-            .select("request_id", "root_id", "path", "company_id",
-                    (F.col("depth") - F.col("k")).cast("int").alias("depth")))
+    on_path = index.select("path", F.posexplode("path").alias("k", "ancestor"))
+    below = materialize(on_path.join(req.select("ancestor").distinct(), "ancestor", "left_semi"), "requested_parts")
+    return join_in_pieces(below, req, "ancestor").select(
+        "request_id", F.element_at("path", 1).alias("root_id"), "path", F.element_at("path", -1).alias("company_id"),
+        (F.size("path") - 1 - F.col("k")).cast("int").alias("depth"))
 
 
 def ancestor_chain(index: DataFrame, requests: DataFrame) -> DataFrame:

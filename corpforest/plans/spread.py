@@ -14,6 +14,8 @@ TASK_CHARS = 1 << 28
 LEAST_CHARS = 1 << 20
 #: Counted for every row besides its group's text.
 ROW_CHARS = 100
+#: Joined rows that one task makes, about.
+TASK_ROWS = 1 << 19
 
 
 def usual_tasks(df: DataFrame) -> int:
@@ -29,6 +31,27 @@ def deal_out(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks > usual_tasks(df) else df
 
 
+def join_in_pieces(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Inner join by ``key``, where many rows of one key may meet many others.
+
+    Rows of a key that makes very many joined rows are dealt out in pieces, and each piece meets the others in a
+    task of its own.  ``rows`` is read more than once, so it should be stored.
+    """
+    held, met = (side.groupBy(key).agg(F.count(F.lit(1)).alias(n)) for side, n in ((rows, "_held"), (others, "_met")))
+    joined = F.col("_held") * F.col("_met")
+    sizes, seen = materialize_with_metrics(
+        held.join(met, key).select(key, joined.alias("_joined")), {"rows": F.sum("_joined")}, "join_sizes")
+    tasks = (seen["rows"] or 0) // TASK_ROWS + 1
+    # At most one key per TASK_ROWS joined rows: a small table by construction.
+    large = F.broadcast(sizes.select(key, F.ceil(F.col("_joined") / TASK_ROWS).alias("_pieces")).where("_pieces > 1"))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = rows.join(large, key, "left").withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), pieces)).drop("_pieces")
+    copies = others.join(large, key, "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))).drop("_pieces")
+    dealt, copies = (deal_out(side, tasks, key, "_piece") for side in (dealt, copies))
+    return dealt.join(copies, [key, "_piece"]).drop("_piece")
+
+
 def join_group_texts(rows: DataFrame, texts: DataFrame, key: str, text_col: str, how: str = "inner") -> DataFrame:
     """``rows`` with the text of their group; no task makes the whole output of a large group.
 

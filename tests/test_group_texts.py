@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from corpforest import jobs
 from corpforest.functions import nested_text
+from corpforest.operators import hierarchy as H
 from corpforest.plans import spread
 from corpforest.sources import store
 
@@ -44,3 +45,16 @@ def test_a_long_text_is_read_back_in_pieces():
     pieces = list(read([pd.DataFrame({"t": [text]})]))
     assert max(map(len, pieces)) <= 10_000
     assert [c for piece in pieces for c in piece["company_id"]] == ["A", *ids]
+
+
+def test_a_part_asked_for_many_times_is_repeated_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 500, raising=False)
+    index = spark.range(200).select(F.lit("T").alias("root_id"), F.concat(F.lit("C"), "id").alias("company_id")).select(
+        "*", F.lit(1).alias("depth"), F.array("root_id", "company_id").alias("path"))
+    requests = spark.range(60).select(F.col("id").alias("request_id"), F.when(F.col("id") < 50, "T").otherwise("C7").alias("company_id"))
+    rows = H.subtree(index, requests).select("*", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.request_id, r.root_id, *r.path, r.company_id, r.depth) for r in rows) == sorted(
+        [(i, "T", "T", f"C{k}", f"C{k}", 1) for i in range(50) for k in range(200)]
+        + [(i, "T", "T", "C7", "C7", 0) for i in range(50, 60)])
+    tasks = [r.task for r in rows]
+    assert max(tasks.count(task) for task in set(tasks)) < len(rows) / 4
