@@ -40,23 +40,23 @@ def subtree_nested(ordered: DataFrame, requests: DataFrame) -> DataFrame:
     """Nested text of the part of a group at and below each requested company.
 
     One row per request and occurrence of the company in the index (root_id
-    and the occurrence's path); the requested company is outermost.
+    and the occurrence's path); the requested company is outermost.  The text of each occurrence is put together
+    once, however many requests name the company.
     """
-    rows = with_python_literal(ordered, "company_id", "quoted_id").select(
-        *INDEX_COLUMNS, "quoted_id", "line_no", "is_leaf", "next_depth",
-        F.posexplode("path").alias("k", "requested"))
     req = requests.where(F.col("company_id").isNotNull()).select(
         "request_id", F.col("company_id").alias("requested"))
     rel_depth = F.col("depth") - F.col("k")
     rel_next = F.when(F.col("next_depth") - F.col("k") > 0, F.col("next_depth") - F.col("k"))
-    tokens = (req.join(rows, "requested")
-              .select("request_id", "root_id",
-                      F.slice("path", 1, F.col("k") + 1).alias("path"), "line_no",
-                      _token(F.col("quoted_id"), F.col("is_leaf"), rel_depth, rel_next)
-                      .alias("t")))
-    texts = ordered_concat(tokens, ["request_id", "root_id", "path"], "line_no", "t", "_body")
-    return texts.select("request_id", "root_id", "path",
-                        F.concat(F.lit("{"), "_body", F.lit("}")).alias("hierarchical_structure"))
+    rows = with_python_literal(ordered, "company_id", "quoted_id").select(
+        "path", "depth", "quoted_id", "line_no", "is_leaf", "next_depth", F.posexplode("path").alias("k", "requested"))
+    tokens = rows.select("requested", F.slice("path", 1, F.col("k") + 1).alias("path"), "line_no",
+                         _token(F.col("quoted_id"), F.col("is_leaf"), rel_depth, rel_next).alias("t")).join(
+        req.select("requested").distinct(), "requested", "left_semi")
+    texts = materialize(ordered_concat(tokens, ["path"], "line_no", "t", "_body").select(
+        "path", F.concat(F.lit("{"), "_body", F.lit("}")).alias("hierarchical_structure")), "part_texts")
+    asked = req.join(texts.select("path", F.element_at("path", -1).alias("requested")), "requested").select("request_id", "path")
+    return join_group_texts(asked, texts, "path", "hierarchical_structure").select(
+        "request_id", F.element_at("path", 1).alias("root_id"), "path", "hierarchical_structure")
 
 
 def member_hierarchy(members: DataFrame, nested: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from corpforest import jobs
 from corpforest.functions import nested_text
 from corpforest.operators import hierarchy as H
+from corpforest.operators import nested as N
 from corpforest.plans import spread
 from corpforest.sources import store
 
@@ -58,3 +59,15 @@ def test_a_part_asked_for_many_times_is_repeated_by_many_tasks(spark, monkeypatc
         + [(i, "T", "T", "C7", "C7", 0) for i in range(50, 60)])
     tasks = [r.task for r in rows]
     assert max(tasks.count(task) for task in set(tasks)) < len(rows) / 4
+
+
+def test_the_text_of_a_part_is_put_together_once_for_all_requests(spark, monkeypatch):
+    pieces = []
+    concat = N.ordered_concat
+    monkeypatch.setattr(N, "ordered_concat", lambda df, *rest: pieces.append(df.count()) or concat(df, *rest))
+    ordered = H.ordered_index(H.hierarchy_index(spark.createDataFrame(
+        [("A", "", None), ("B", "", "A"), ("C", "", "B")], "company_id string, name string, parent string")))
+    requests = spark.range(40).select(F.col("id").alias("request_id"), F.lit("B").alias("company_id"))
+    rows = N.subtree_nested(ordered, requests).collect()
+    assert sorted(map(tuple, rows)) == [(i, "A", ["A", "B"], "{'B': {'C': None}}") for i in range(40)]
+    assert pieces == [2]
